@@ -5,7 +5,8 @@
 * :func:`clean_products` fills missing categories with ``'otros'`` and
   missing measures with a per-column median (exact or approximate).
 * :func:`forward_fill` replaces each NULL with the last non-null value
-  above it in a total row order, without a single-partition window.
+  above it in a total row order, without a single-partition window over
+  the rows.
 """
 
 from __future__ import annotations
@@ -92,33 +93,79 @@ def _order_key(order_by: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order_by])
 
 
+# Bits of the order code taken by the tie-break column's first three bytes.
+_PREFIX_BITS = 24
+
+
+def order_code(order_by: Sequence[str]) -> Column:
+    """A long that never decreases along the (timestamp, string tie-break) order.
+
+    Whole seconds since 1970 of the first column, shifted left, plus the
+    first three UTF-8 bytes of the second column (Spark compares strings by
+    their bytes). Rows sharing a second are thereby spread by their ids, so
+    even a single hot second splits into many ranges. Rows sharing both the
+    second and the first three id bytes cannot be split; with random hex
+    ids that is 1/4096 of a second's rows.
+    """
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(order_by[0]))
+    code = seconds * F.lit(1 << _PREFIX_BITS)
+    if len(order_by) > 1:
+        head = F.rpad(F.substring(F.hex(F.col(order_by[1]).cast("string")), 1, 6), 6, "0")
+        code = code + F.coalesce(F.conv(head, 16, 10).cast("long"), F.lit(0))
+    return F.coalesce(code, F.lit(-(1 << 62)))
+
+
+def order_buckets(df: DataFrame, order_by: Sequence[str], rows_per_bucket: int, max_buckets: int) -> DataFrame:
+    """``df`` with ``__bucket``: contiguous, order-preserving ranges of about ``rows_per_bucket`` rows.
+
+    Boundaries are approximate quantiles of :func:`order_code` (one sketch
+    pass); a row's bucket is found by binary search over them. The number of
+    buckets is at most ``max_buckets`` whatever the data, so the table of
+    per-bucket values is small by construction.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    coded = df.withColumn("__code", order_code(order_by).cast("double"))
+    rows = coded.count()
+    wanted = max(1, min(max_buckets, -(-rows // rows_per_bucket)))
+    if wanted == 1:
+        return coded.withColumn("__bucket", F.lit(0.0))
+    probabilities = [i / wanted for i in range(1, wanted)]
+    cuts = sorted(set(coded.approxQuantile("__code", probabilities, 1.0 / (4 * wanted))))
+    splits = [float("-inf"), *cuts, float("inf")]
+    if len(splits) < 3:
+        return coded.withColumn("__bucket", F.lit(0.0))
+    return Bucketizer(splits=splits, inputCol="__code", outputCol="__bucket").transform(coded)
+
+
 def forward_fill(
     df: DataFrame,
     order_by: Sequence[str],
     columns: Sequence[str] | None = None,
-    bucket_unit: str = "HOUR",
+    rows_per_bucket: int = 1_000_000,
+    max_buckets: int = 10_000,
 ) -> DataFrame:
     """Fill each NULL with the nearest earlier non-null value in the same column.
 
-    ``order_by`` must give a total order; its first column is a timestamp.
-    Leading NULLs stay NULL and non-null values never change. ``columns``
-    defaults to every column not in ``order_by``.
+    ``order_by`` must give a total order: a timestamp, then (optionally) a
+    string tie-break. Leading NULLs stay NULL and non-null values never
+    change. ``columns`` defaults to every column not in ``order_by``.
 
     A plain ``last(ignorenulls)`` over an unpartitioned window would send
-    the whole table through one task. Instead rows are grouped into
-    order-preserving buckets (the ``bucket_unit`` of the first order
-    column, an hour by default):
+    the whole table through one task. Instead rows are cut into contiguous
+    ranges of the order, balanced by row count (:func:`order_buckets`), so
+    a hot timestamp is split rather than landing in one task:
 
     1. within each bucket, a window partitioned by bucket fills from above;
     2. each bucket's last non-null value per column is found with
        ``max_by`` (a partial aggregate, one row per bucket);
-    3. those values are carried across buckets by a window over the small
-       bucket table, ending one bucket before the current one;
-    4. the carries are joined back on the bucket and fill what step 1 left.
+    3. those values are carried across buckets by a window over the bucket
+       table (at most ``max_buckets`` rows), ending one bucket before;
+    4. the carries are broadcast, which their bound allows, and fill what
+       step 1 left.
 
-    The bucket table has at most one row per distinct hour of the data's
-    time span, whatever the row count, so steps 3 and 4 stay small; the
-    join side is sized at run time by adaptive execution.
+    Finding the bucket boundaries runs two small jobs (a count and a
+    quantile sketch) when the plan is built.
     """
     order_by = list(order_by)
     if columns is None:
@@ -126,8 +173,7 @@ def forward_fill(
     columns = list(columns)
     if not columns:
         return df
-    bucket = F.timestamp_diff(bucket_unit, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(order_by[0]))
-    keyed = df.withColumn("__bucket", bucket)
+    keyed = order_buckets(df, order_by, rows_per_bucket, max_buckets)
 
     within = Window.partitionBy("__bucket").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     filled = keyed.withColumns({c: F.last(c, ignorenulls=True).over(within) for c in columns})
@@ -140,7 +186,7 @@ def forward_fill(
     carries = lasts.select(
         "__bucket", *[F.last(f"__last_{c}", ignorenulls=True).over(before).alias(f"__carry_{c}") for c in columns]
     )
-    out = filled.join(carries, "__bucket", "left")
+    out = filled.join(F.broadcast(carries), "__bucket", "left")
     return out.select(
         *[F.coalesce(F.col(c), F.col(f"__carry_{c}")).alias(c) if c in columns else F.col(c) for c in df.columns]
     )

@@ -60,24 +60,25 @@ FACT_COLUMNS = (
 )
 
 
-def join_sales_fact(
-    orders: DataFrame,
+def enrich_items(
     items: DataFrame,
     sellers: DataFrame,
     products: DataFrame,
-    reviews: DataFrame,
     translation: DataFrame,
-    payments: DataFrame,
     keep_untranslated: bool = False,
 ) -> DataFrame:
-    """Join already-cleaned inputs into the fact (see the module docstring for the grain).
+    """Items with their seller, cleaned product and English category (item grain).
 
     ``keep_untranslated=True`` left-joins the translation, keeping products
     whose category has no English name with a NULL English name.
     """
     how = "left" if keep_untranslated else "inner"
     products_en = products.join(F.broadcast(translation), "product_category_name", how)
-    items_full = items.join(sellers, "seller_id").join(products_en, "product_id")
+    return items.join(sellers, "seller_id").join(products_en, "product_id")
+
+
+def join_order_level(orders: DataFrame, items_full: DataFrame, reviews: DataFrame, payments: DataFrame) -> DataFrame:
+    """Join enriched items, reviews and payments to their orders; all keyed by ``order_id``."""
     fact = (
         orders.join(items_full, "order_id")
         .join(reviews, "order_id")
@@ -86,6 +87,21 @@ def join_sales_fact(
     return fact.select(*FACT_COLUMNS)
 
 
+def join_sales_fact(
+    orders: DataFrame,
+    items: DataFrame,
+    sellers: DataFrame,
+    products: DataFrame,
+    reviews: DataFrame,
+    translation: DataFrame,
+    payments: DataFrame,
+    keep_untranslated: bool = False,
+) -> DataFrame:
+    """Join already-cleaned inputs into the fact (see the module docstring for the grain)."""
+    items_full = enrich_items(items, sellers, products, translation, keep_untranslated)
+    return join_order_level(orders, items_full, reviews, payments)
+
+
 def build_sales_fact(tables: MarketTables, keep_untranslated: bool = False) -> DataFrame:
     """Clean orders (forward fill), products and reviews, then join the fact."""
     return join_sales_fact(

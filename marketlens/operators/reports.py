@@ -32,6 +32,11 @@ def top_k(df: DataFrame, measure: str, key: str, k: int, ascending_measure: bool
     return df.orderBy(order, F.col(key).asc()).limit(k)
 
 
+def by_measure(df: DataFrame, measure: str, key: str) -> DataFrame:
+    """Order a small report by ``measure`` descending, then ``key``, for display."""
+    return df.orderBy(F.col(measure).desc(), F.col(key).asc())
+
+
 def ranked_top_k(df: DataFrame, measure: str, key: str, k: int, rank: str = "rank") -> DataFrame:
     """:func:`top_k` with a 1..k ``rank`` column first; ranks a k-row result only."""
     top = top_k(df, measure, key, k)
@@ -43,7 +48,8 @@ def ranked_top_k(df: DataFrame, measure: str, key: str, k: int, rank: str = "ran
 
 
 def sales_by_category(fact: DataFrame) -> DataFrame:
-    return count_by(fact, "product_category_name_english", "sales", "category")
+    """Fact rows per English category, most sold first (one row per category)."""
+    return by_measure(count_by(fact, "product_category_name_english", "sales", "category"), "sales", "category")
 
 
 def top_categories(fact: DataFrame, k: int = 10) -> DataFrame:
@@ -97,6 +103,7 @@ def avg_score_by_category(fact: DataFrame) -> DataFrame:
         fact.where(F.col("product_category_name_english").isNotNull())
         .groupBy(F.col("product_category_name_english").alias("category"))
         .agg(F.avg("review_score").alias("avg_score"), F.count(F.lit(1)).alias("rows"))
+        .orderBy(F.col("avg_score").desc_nulls_last(), "category")
     )
 
 
@@ -137,6 +144,7 @@ def monthly_sales(fact: DataFrame, after_year: int = 2016) -> DataFrame:
         .groupBy(F.year(ts).alias("year"), F.month(ts).alias("month"))
         .agg(F.count(F.lit(1)).alias("sales"), F.first(dates.month_name(ts)).alias("month_name"))
         .select("year", "month", "month_name", "sales")
+        .orderBy("year", "month")
     )
 
 
@@ -161,6 +169,7 @@ def sales_by_weekday(fact: DataFrame) -> DataFrame:
         .groupBy(dates.weekday(ts).alias("weekday"))
         .agg(F.count(F.lit(1)).alias("sales"), F.first(dates.day_name(ts)).alias("day_name"))
         .select("weekday", "day_name", "sales")
+        .orderBy("weekday")
     )
 
 
@@ -168,15 +177,15 @@ def sales_by_weekday(fact: DataFrame) -> DataFrame:
 
 
 def customers_by_state(customers: DataFrame) -> DataFrame:
-    return count_by(customers, "customer_state", "customers", "state")
+    return by_measure(count_by(customers, "customer_state", "customers", "state"), "customers", "state")
 
 
 def sellers_by_state(sellers: DataFrame) -> DataFrame:
-    return count_by(sellers, "seller_state", "sellers", "state")
+    return by_measure(count_by(sellers, "seller_state", "sellers", "state"), "sellers", "state")
 
 
 def payment_type_counts(payments: DataFrame) -> DataFrame:
-    return count_by(payments, "payment_type", "payments")
+    return by_measure(count_by(payments, "payment_type", "payments"), "payments", "payment_type")
 
 
 def orders_by_weekday(orders: DataFrame) -> DataFrame:
@@ -187,7 +196,7 @@ def orders_by_weekday(orders: DataFrame) -> DataFrame:
         "weekday",
         dates.label_of(F.col("weekday"), dates.SPANISH_WEEKDAY_LABELS).alias("label"),
         F.col("count").alias("orders"),
-    )
+    ).orderBy("weekday")
 
 
 def orders_by_time_of_day(orders: DataFrame) -> DataFrame:
@@ -197,7 +206,7 @@ def orders_by_time_of_day(orders: DataFrame) -> DataFrame:
         "bucket",
         dates.label_of(F.col("bucket"), dates.TIME_OF_DAY_LABELS).alias("time_of_day"),
         F.col("count").alias("orders"),
-    )
+    ).orderBy("bucket")
 
 
 def purchase_date_parts(orders: DataFrame) -> DataFrame:

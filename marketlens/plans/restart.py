@@ -4,10 +4,11 @@ Layout under ``target``:
 
 * ``_stage/...``: the inputs, cleaned once and keyed by purchase month.
   The forward fill and the product medians need whole tables, so they
-  run once here; orders, items, reviews and payments are written
-  partitioned by the order's purchase month so that each monthly batch
-  reads only its own files. The stage has its own marker and is reused by
-  later runs.
+  run once here, and so do the item-grain joins to sellers, products and
+  English categories. Orders, enriched items, reviews and payments are
+  written partitioned by the order's purchase month, so each monthly batch
+  reads only its own files and only joins on ``order_id``. The stage has
+  its own marker and is reused by later runs.
 * ``fact/purchase_month=<yyyy-MM>``: one folder per month's fact rows.
 * ``_commits``: one marker per committed month.
 
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.cleaning import clean_products, clean_reviews, forward_fill_orders
-from marketlens.operators.fact import FACT_COLUMNS, join_sales_fact
+from marketlens.operators.fact import FACT_COLUMNS, enrich_items, join_order_level
 from marketlens.plans.commits import commit, committed
 from marketlens.session import new_run_dir
 from marketlens.sources.tables import load_tables
@@ -49,14 +50,21 @@ def stage_inputs(spark: SparkSession, root: str, stage: str) -> None:
     orders = forward_fill_orders(t.orders).withColumn(MONTH, _month())
     orders.write.mode("overwrite").partitionBy(MONTH).parquet(f"{stage}/orders")
     months = spark.read.parquet(f"{stage}/orders").select("order_id", MONTH).distinct()
-    for name, df in (("items", t.items), ("reviews", clean_reviews(t.reviews)), ("payments", t.payments)):
+    items_full = enrich_items(t.items, t.sellers, clean_products(t.products), t.translation)
+    for name, df in (("items", items_full), ("reviews", clean_reviews(t.reviews)), ("payments", t.payments)):
         df.join(months, "order_id").write.mode("overwrite").partitionBy(MONTH).parquet(f"{stage}/{name}")
-    clean_products(t.products).write.mode("overwrite").parquet(f"{stage}/products")
     commit(spark, f"{stage}/_commits", "stage")
 
 
-def _staged_month(spark: SparkSession, stage: str, name: str, month: str) -> DataFrame:
-    df = spark.read.parquet(f"{stage}/{name}")
+STAGED = ("orders", "items", "reviews", "payments")
+
+
+def open_stage(spark: SparkSession, stage: str) -> dict[str, DataFrame]:
+    """The staged tables, each listed once; filtering one month prunes to its folder."""
+    return {name: spark.read.parquet(f"{stage}/{name}") for name in STAGED}
+
+
+def _month_of(df: DataFrame, month: str) -> DataFrame:
     return df.where(F.col(MONTH) == F.lit(month)).drop(MONTH)
 
 
@@ -72,7 +80,8 @@ def build_fact_by_month(
     """
     stage = f"{target}/_stage"
     stage_inputs(spark, root, stage)
-    months = sorted(r[MONTH] for r in spark.read.parquet(f"{stage}/orders").select(MONTH).distinct().collect())
+    staged = open_stage(spark, stage)
+    months = sorted(r[MONTH] for r in staged["orders"].select(MONTH).distinct().collect())
     done = committed(spark, f"{target}/_commits")
     new = 0
     for month in months:
@@ -80,31 +89,22 @@ def build_fact_by_month(
             continue
         if stop_after is not None and new >= stop_after:
             raise StopRequested(f"stopped before month {month}")
-        month_fact(spark, root, stage, month).write.mode("overwrite").parquet(f"{target}/fact/{MONTH}={month}")
+        month_fact(staged, month).write.mode("overwrite").parquet(f"{target}/fact/{MONTH}={month}")
         commit(spark, f"{target}/_commits", month)
         new += 1
-    return committed_fact(spark, root, target)
+    return committed_fact(spark, target)
 
 
-def month_fact(spark: SparkSession, root: str, stage: str, month: str) -> DataFrame:
+def month_fact(staged: dict[str, DataFrame], month: str) -> DataFrame:
     """The fact rows of one purchase month, from the staged inputs."""
-    t = load_tables(spark, root)
-    return join_sales_fact(
-        _staged_month(spark, stage, "orders", month),
-        _staged_month(spark, stage, "items", month),
-        t.sellers,
-        spark.read.parquet(f"{stage}/products"),
-        _staged_month(spark, stage, "reviews", month),
-        t.translation,
-        _staged_month(spark, stage, "payments", month),
-    )
-
-
-def committed_fact(spark: SparkSession, root: str, target: str) -> DataFrame:
+    return join_order_level(*[_month_of(staged[name], month) for name in STAGED])
+
+
+def committed_fact(spark: SparkSession, target: str) -> DataFrame:
     """The fact rows of committed months only."""
     done = sorted(committed(spark, f"{target}/_commits"))
     if not done:
-        return month_fact(spark, root, f"{target}/_stage", NO_MONTH).limit(0)
+        return month_fact(open_stage(spark, f"{target}/_stage"), NO_MONTH).limit(0)
     paths = [f"{target}/fact/{MONTH}={m}" for m in done]
     return spark.read.option("basePath", f"{target}/fact").parquet(*paths).select(*FACT_COLUMNS)
 

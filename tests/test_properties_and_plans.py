@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from datetime import datetime, timedelta
 
@@ -21,12 +22,13 @@ rows_strategy = st.lists(
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=rows_strategy, partitions=st.integers(1, 5))
-def test_forward_fill_equals_pandas_ffill_under_any_partitioning(spark, rows, partitions):
+@given(rows=rows_strategy, partitions=st.integers(1, 5), rows_per_bucket=st.integers(1, 30))
+def test_forward_fill_equals_pandas_ffill_under_any_partitioning(spark, rows, partitions, rows_per_bucket):
     base = datetime(2018, 1, 1)
-    data = [(f"o{i:03d}", base + timedelta(minutes=37 * t), v) for i, (t, v) in enumerate(rows)]
+    # Few distinct times, so many rows tie on the timestamp and the id decides.
+    data = [(f"{(7 * i) % 97:02x}o{i:03d}", base + timedelta(minutes=37 * (t % 9)), v) for i, (t, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "order_id string, t timestamp_ntz, v int").repartition(partitions)
-    got = forward_fill(df, ["t", "order_id"]).toPandas().sort_values(["t", "order_id"])
+    got = forward_fill(df, ["t", "order_id"], rows_per_bucket=rows_per_bucket).toPandas().sort_values(["t", "order_id"])
     ref = pd.DataFrame(data, columns=["order_id", "t", "v"]).sort_values(["t", "order_id"])
     expected = ref["v"].astype("Int64").ffill()
     assert got["v"].astype("Int64").tolist() == expected.tolist()
@@ -92,13 +94,26 @@ def test_top_words_limit_each_task_before_the_shuffle(spark, sf0001):
 
 
 def test_forward_fill_has_no_window_over_all_orders(spark, sf0001):
-    from marketlens.plans import cleaning
+    from marketlens.sources.tables import load_tables
 
-    plan = _plan(cleaning.orders_forward_fill(spark, sf0001))
+    orders = load_tables(spark, sf0001).orders
+    plan = _plan(forward_fill(orders, ["order_purchase_timestamp", "order_id"], rows_per_bucket=100))
     specs = re.findall(r"last\((\w+)#\d+, true\) windowspecdefinition\(([^,]+),", plan)
     over_rows = [first for col, first in specs if not col.startswith("__last_")]
     over_buckets = [first for col, first in specs if col.startswith("__last_")]
     # Windows over order rows are partitioned by the time bucket; only the
     # small table of per-bucket values is ordered without a partition.
-    assert over_rows and all(re.fullmatch(r"__bucket#\d+L", first) for first in over_rows)
+    assert over_rows and all(re.fullmatch(r"__bucket#\d+", first) for first in over_rows)
     assert over_buckets and all(first.startswith("__bucket") and "ASC" in first for first in over_buckets)
+
+
+def test_forward_fill_buckets_are_balanced_even_when_one_second_is_hot(spark):
+    from marketlens.operators.cleaning import order_buckets
+
+    # Ids are random-looking 32-character hex strings, as order ids are.
+    hot = datetime(2017, 11, 24, 12)
+    rows = [(hashlib.md5(f"hot{i}".encode()).hexdigest(), hot) for i in range(3000)]
+    rows += [(hashlib.md5(f"calm{i}".encode()).hexdigest(), hot + timedelta(minutes=i)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "order_id string, t timestamp_ntz")
+    sizes = [r["count"] for r in order_buckets(df, ["t", "order_id"], 500, 1000).groupBy("__bucket").count().collect()]
+    assert sum(sizes) == 9000 and len(sizes) >= 12 and max(sizes) <= 1500

@@ -129,7 +129,7 @@ def test_uncommitted_month_is_rewritten_not_doubled(spark, sf0001, scratch):
     pending = sorted(set(r["purchase_month"] for r in spark.read.parquet(f"{target}/_stage/orders")
                          .select("purchase_month").distinct().collect()) - set(committed(spark, f"{target}/_commits")))
     month = pending[0]
-    partial = restart.month_fact(spark, sf0001, f"{target}/_stage", month)
+    partial = restart.month_fact(restart.open_stage(spark, f"{target}/_stage"), month)
     partial.write.mode("overwrite").parquet(f"{target}/fact/purchase_month={month}")
     partial.write.mode("append").parquet(f"{target}/fact/purchase_month={month}")
     out = restart.build_fact_by_month(spark, sf0001, target)
