@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,26 +55,30 @@ def referential_checks(spark: SparkSession, root: str) -> DataFrame:
     return Q.referential_checks(_raw(spark, root))
 
 
-def load_validate(spark: SparkSession, root: str, target: str) -> DataFrame:
+def load_validate(spark: SparkSession, root: str, target: str, parallelism: int = 4) -> DataFrame:
     """Read every source table with its declared schema, write typed copies and quarantine.
 
     A missing or mistyped column raises before anything is written. NaN in
     double columns becomes NULL; no row is dropped. Under ``target``:
     ``typed/<table>`` holds every row, ``quarantine/<table>`` the rows that
-    break a rule, with the rule names in ``broken_rules``. Returns rows read
-    and rows flagged per table, counted from the written files.
+    break a rule, with the rule names in ``broken_rules``. The tables are
+    independent jobs, run from a few driver threads. Returns rows read and
+    rows flagged per table, counted from the written files.
     """
     frames = {name: normalise_nans(read_source(spark, root, name)) for name in SOURCE_TABLES}
-    counts = []
-    for name, df in frames.items():
+
+    def write(item: tuple[str, DataFrame]) -> DataFrame:
+        name, df = item
         typed_path, bad_path = f"{target}/typed/{name}", f"{target}/quarantine/{name}"
         df.write.mode("overwrite").parquet(typed_path)
-        typed = spark.read.parquet(typed_path)
-        flagged = Q.flag_rows(typed).where(F.size("broken_rules") > 0)
+        flagged = Q.flag_rows(spark.read.parquet(typed_path)).where(F.size("broken_rules") > 0)
         flagged.write.mode("overwrite").parquet(bad_path)
         read_back = spark.read.parquet(typed_path).agg(F.count(F.lit(1)).alias("rows_read"))
         bad = spark.read.parquet(bad_path).agg(F.count(F.lit(1)).alias("rows_flagged"))
-        counts.append(read_back.crossJoin(bad).select(F.lit(name).alias("table_name"), "rows_read", "rows_flagged"))
+        return read_back.crossJoin(bad).select(F.lit(name).alias("table_name"), "rows_read", "rows_flagged")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        counts = list(pool.map(write, frames.items()))
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 

@@ -15,11 +15,12 @@ run that stops half way leaves the previous version current, and the next
 run rewrites the unfinished version. Batches already in the log are
 skipped.
 
-Pending batches are merged together, up to ``max_rows_per_merge`` source
-rows per version: because the merge is a maximum, that equals applying
-them one at a time in order, and it bounds the number of full rewrites of
-the target. The target is rewritten per version, so the budget should be
-large relative to the table on big data.
+Pending batches are merged together (by default all of them, or up to
+``max_rows_per_merge`` source rows per version): because the merge is a
+maximum, that equals applying them one at a time in order. Each version
+rewrites the target (one shuffle by key of target plus new rows), so
+grouping pending batches keeps a backlog of many days from costing one
+full rewrite per day; a daily run finds one pending day and merges it.
 """
 
 from __future__ import annotations
@@ -88,7 +89,7 @@ def merge_batches(spark: SparkSession, target: str, batch_ids: list[str], rows:
 
 
 def apply_daily_batches(
-    spark: SparkSession, reviews: DataFrame, target: str, max_rows_per_merge: int = 5_000_000
+    spark: SparkSession, reviews: DataFrame, target: str, max_rows_per_merge: int | None = None
 ) -> DataFrame:
     """Apply ``reviews`` as one batch per ``review_creation_date`` day, in day order.
 
@@ -102,7 +103,8 @@ def apply_daily_batches(
     for i, r in enumerate(sizes):
         group.append(r["day"])
         rows += r["count"]
-        if rows >= max_rows_per_merge or i == len(sizes) - 1:
+        full = max_rows_per_merge is not None and rows >= max_rows_per_merge
+        if full or i == len(sizes) - 1:
             merge_batches(spark, target, group, reviews.where(day.isin(group)))
             group, rows = [], 0
     table = current_table(spark, target)
