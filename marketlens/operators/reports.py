@@ -315,3 +315,84 @@ def untranslated_categories(products: DataFrame, translation: DataFrame, items:
     return product_counts.join(item_counts, cat, "left").select(
         cat, "products", F.coalesce(F.col("items"), F.lit(0)).cast("long").alias("items")
     )
+
+
+# ------------------------------------------------------------ seller and buyer
+
+
+def seller_delivery_performance(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller, over item rows whose order reached the carrier (raw, unfilled orders):
+    items handed over, items handed over after their shipping limit, and mean days
+    from approval to hand-over (items with an approval time). A seller with a large
+    share of items is one partial-aggregate row per task."""
+    carrier, approved = F.col("order_delivered_carrier_date"), F.col("order_approved_at")
+    handed = items.select("order_id", "seller_id", "shipping_limit_date").join(
+        orders.select("order_id", "order_approved_at", "order_delivered_carrier_date").where(carrier.isNotNull()),
+        "order_id",
+    )
+    return (
+        handed.where(F.col("seller_id").isNotNull())
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("items_handed_over"),
+            F.count_if(carrier > F.col("shipping_limit_date")).alias("late_handovers"),
+            F.avg(dates.elapsed_seconds(approved, carrier) / 86400.0).alias("avg_handover_days"),
+        )
+    )
+
+
+def category_revenue_share(items: DataFrame, orders: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
+    """Item price total per English category and purchase month, and its share of the month.
+
+    Item grain (each item row once, repeats kept), not the fact's fan-out.
+    Items of products without an English category are left out of both the
+    category rows and the month totals. The share divides by a month total
+    over the (category x month) table, a window partitioned by month.
+    """
+    cat = "product_category_name"
+    en = products.select("product_id", cat).join(F.broadcast(translation), cat)
+    ts = F.col("order_purchase_timestamp")
+    rows = (
+        items.select("order_id", "product_id", "price")
+        .join(orders.select("order_id", "order_purchase_timestamp").where(ts.isNotNull()), "order_id")
+        .join(en.select("product_id", F.col("product_category_name_english").alias("category")), "product_id")
+    )
+    per = rows.groupBy(F.year(ts).alias("year"), F.month(ts).alias("month"), "category").agg(
+        F.sum("price").alias("revenue"), F.count(F.lit(1)).alias("items")
+    )
+    month_total = F.sum("revenue").over(Window.partitionBy("year", "month"))
+    return per.select("year", "month", "category", "items", "revenue", (F.col("revenue") / month_total).alias("share"))
+
+
+def review_response_time(reviews: DataFrame) -> DataFrame:
+    """Per integer review score: reviews and mean hours from creation to answer."""
+    score = nan_to_null("review_score")
+    return (
+        reviews.where(score.isNotNull())
+        .groupBy(score.cast("int").alias("score"))
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.avg(dates.elapsed_seconds("review_creation_date", "review_answer_timestamp") / 3600.0).alias(
+                "avg_answer_hours"
+            ),
+        )
+    )
+
+
+def repeat_buyer_rate_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer state: buyer persons with an order, those with two or more
+    distinct orders, and their share. Orders are first counted per (state,
+    person), so no person's orders are gathered in one place."""
+    joined = orders.select("order_id", "customer_id").join(
+        customers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id"
+    )
+    per_person = (
+        joined.where(F.col("customer_state").isNotNull() & F.col("customer_unique_id").isNotNull())
+        .groupBy("customer_state", "customer_unique_id")
+        .agg(F.count_distinct("order_id").alias("orders"))
+    )
+    return per_person.groupBy(F.col("customer_state").alias("state")).agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("orders") >= 2).alias("repeat_buyers"),
+        (F.count_if(F.col("orders") >= 2) / F.count(F.lit(1))).alias("repeat_rate"),
+    )

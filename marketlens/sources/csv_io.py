@@ -37,17 +37,19 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**_COMMON).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, lenient: bool = False) -> DataFrame:
     """Read headered CSV with an explicit schema, letting quoted records span lines.
 
     An unquoted empty field reads as NULL and a quoted one as the empty string.
+    A value that does not parse as its column's type fails the read, or with
+    ``lenient`` becomes NULL.
     """
     raw = (
         spark.read.schema(schema)
         .options(**_COMMON)
         .option("multiLine", "true")
         .option("emptyValue", _EMPTY_MARK)
-        .option("mode", "FAILFAST")
+        .option("mode", "PERMISSIVE" if lenient else "FAILFAST")
         .csv(path)
     )
     strings = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
@@ -57,3 +59,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             for c in raw.columns
         ]
     )
+
+
+def header_schema(spark: SparkSession, path: str, declared: T.StructType) -> T.StructType:
+    """A read schema in the files' own column order: declared types, strings for unknown columns.
+
+    Spark applies a CSV schema by position, so it is built from the header,
+    which is the only part read here.
+    """
+    header = spark.read.options(**_COMMON).option("inferSchema", "false").csv(path).columns
+    types = {f.name: f.dataType for f in declared.fields}
+    return T.StructType([T.StructField(c, types.get(c, T.StringType()), True) for c in header])

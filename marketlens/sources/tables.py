@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from marketlens.schemas import SOURCE_SCHEMAS
+from marketlens.sources.csv_io import header_schema, read_csv
 
 
 class SchemaMismatch(ValueError):
@@ -46,6 +47,19 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*[f.name for f in declared.fields])
 
 
+def read_source_csv(spark: SparkSession, path: str, name: str, lenient: bool = False) -> DataFrame:
+    """Read a headered CSV export of table ``name`` with its declared types.
+
+    Columns are matched by header name (exports may add or reorder
+    columns); a declared column missing from the header fails the read.
+    Records may span lines inside quotes, as review texts do.
+    """
+    declared = SOURCE_SCHEMAS[name]
+    schema = header_schema(spark, path, declared)
+    check_schema(name, schema, declared)
+    return read_csv(spark, path, schema, lenient=lenient).select(*[f.name for f in declared.fields])
+
+
 @dataclass
 class MarketTables:
     """Lazy handles on the source tables under one root folder.

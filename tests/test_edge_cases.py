@@ -293,3 +293,39 @@ def test_series_columns_and_types(spark):
     df = forecast.forecast_series(spark, write_tables())
     assert [(f.name, f.dataType) for f in df.schema] == [("ds", T.DateType()), ("y", T.DoubleType())]
     assert df.count() == 0
+
+
+def test_csv_exports_are_read_by_header_name(spark, scratch):
+    from marketlens.sources.tables import SchemaMismatch, read_source_csv
+
+    # A made-up export with an extra column and the declared ones out of order.
+    rows = [("sp", "c1", "01037", "u1", "sao paulo", "x"), ("RJ", "c2", "20000", "u2", "rio", "y")]
+    df = spark.createDataFrame(rows, "customer_state string, customer_id string, customer_zip_code_prefix string, "
+                                     "customer_unique_id string, customer_city string, extra string")
+    write_csv(df, f"{scratch}/customers")
+    back = read_source_csv(spark, f"{scratch}/customers", "customers")
+    assert back.columns == [f.name for f in CUSTOMERS.fields]
+    assert sorted(map(tuple, back.collect())) == [
+        ("c1", "u1", "01037", "sao paulo", "sp"),
+        ("c2", "u2", "20000", "rio", "RJ"),
+    ]
+    write_csv(df.drop("customer_city"), f"{scratch}/broken")
+    with pytest.raises(SchemaMismatch, match="missing column customer_city"):
+        read_source_csv(spark, f"{scratch}/broken", "customers")
+
+
+def test_csv_strict_and_lenient_parsing(spark, scratch):
+    from marketlens.sources.tables import read_source_csv
+
+    bad = spark.createDataFrame([("s1", "01037", "x", "SP")], "seller_id string, seller_zip_code_prefix string, "
+                                                                  "seller_city string, seller_state string")
+    write_csv(bad, f"{scratch}/sellers")
+    assert read_source_csv(spark, f"{scratch}/sellers", "sellers").count() == 1
+    items = spark.createDataFrame([("o1", "one", "p", "s", "2018-01-01 00:00:00", "1.5", "0")],
+                                  "order_id string, order_item_id string, product_id string, seller_id string, "
+                                  "shipping_limit_date string, price string, freight_value string")
+    write_csv(items, f"{scratch}/items")
+    with pytest.raises(Exception):
+        read_source_csv(spark, f"{scratch}/items", "order_items").collect()
+    lenient = read_source_csv(spark, f"{scratch}/items", "order_items", lenient=True).first()
+    assert lenient["order_item_id"] is None and lenient["price"] == 1.5
