@@ -20,7 +20,7 @@ How the work is split:
   with the coefficient array (``zip_with`` + ``aggregate``) after joining the
   one-row-per-series coefficient table.
 
-Differences from the paper's reference implementation, so values will not
+Differences from the paper's published implementation, so values will not
 equal it: changepoint slopes get a Gaussian (ridge) penalty with the
 variance of the paper's Laplace prior instead of the Laplace prior itself;
 the noise variance is estimated from residuals instead of sampled; the
@@ -95,7 +95,7 @@ class ModelSpec:
         )
 
 
-PROPHET_LIKE = ModelSpec()
+ADDITIVE_MODEL = ModelSpec()
 # Linear trend plus Fourier seasonality, no changepoints, ordinary least squares.
 SEASONAL_OLS = ModelSpec(n_changepoints=0, scaled_time=False, penalised=False)
 

@@ -76,7 +76,7 @@ def seasonal_fit_values(spark: SparkSession, root: str) -> DataFrame:
 
 def _fitted(series: DataFrame, keys=()):
     ranges = M.series_range(series, keys)
-    model = M.fit(M.design(series, ranges, M.PROPHET_LIKE, keys), M.PROPHET_LIKE, keys)
+    model = M.fit(M.design(series, ranges, M.ADDITIVE_MODEL, keys), M.ADDITIVE_MODEL, keys)
     return ranges, model
 
 
@@ -84,7 +84,7 @@ def forecast_fit(spark: SparkSession, root: str) -> DataFrame:
     """The fitted model: one row with the terms and their coefficients."""
     series = forecast_series(spark, root)
     ranges, model = _fitted(series)
-    names = F.array(*[F.lit(n) for n in M.PROPHET_LIKE.names])
+    names = F.array(*[F.lit(n) for n in M.ADDITIVE_MODEL.names])
     return model.crossJoin(ranges).select(
         "ds_start", "ds_end", "n_days", "sigma", "changepoint_scale", "y_scale",
         names.alias("terms"), "coefficients",
@@ -93,8 +93,8 @@ def forecast_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def _forecast(series: DataFrame, calendar: DataFrame, keys=()) -> DataFrame:
     ranges, model = _fitted(series, keys)
-    designed = M.design(calendar, ranges, M.PROPHET_LIKE, keys)
-    predicted = M.predict(designed, model, M.PROPHET_LIKE, keys)
+    designed = M.design(calendar, ranges, M.ADDITIVE_MODEL, keys)
+    predicted = M.predict(designed, model, M.ADDITIVE_MODEL, keys)
     return predicted.join(series.select(*keys, "ds", "y"), [*keys, "ds"], "left")
 
 

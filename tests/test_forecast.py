@@ -43,9 +43,9 @@ def test_ols_form_equals_numpy_lstsq(spark):
 def test_changepoint_model_recovers_planted_signal_per_series(spark):
     series = _planted(spark, keys=("a", "b"))
     ranges = M.series_range(series, ["k"])
-    model = M.fit(M.design(series, ranges, M.PROPHET_LIKE, ["k"]), M.PROPHET_LIKE, ["k"])
+    model = M.fit(M.design(series, ranges, M.ADDITIVE_MODEL, ["k"]), M.ADDITIVE_MODEL, ["k"])
     calendar = M.future_calendar(series.select("k", "ds"), 30, ["k"])
-    pred = M.predict(M.design(calendar, ranges, M.PROPHET_LIKE, ["k"]), model, M.PROPHET_LIKE, ["k"])
+    pred = M.predict(M.design(calendar, ranges, M.ADDITIVE_MODEL, ["k"]), model, M.ADDITIVE_MODEL, ["k"])
     joined = pred.join(series, ["k", "ds"], "left").toPandas()
     hist = joined[joined.history]
     assert np.max(np.abs(hist.yhat - hist.y)) < 0.2
@@ -60,8 +60,8 @@ def test_changepoint_model_recovers_planted_signal_per_series(spark):
 def test_yearly_terms_need_two_years(spark):
     series = _planted(spark, days=400, keys=("a",)).drop("k")
     ranges = M.series_range(series)
-    designed = M.design(series, ranges, M.PROPHET_LIKE)
-    model = M.fit(designed, M.PROPHET_LIKE).first()
-    yearly = model["coefficients"][-len(M.PROPHET_LIKE.yearly_names):]
+    designed = M.design(series, ranges, M.ADDITIVE_MODEL)
+    model = M.fit(designed, M.ADDITIVE_MODEL).first()
+    yearly = model["coefficients"][-len(M.ADDITIVE_MODEL.yearly_names):]
     assert all(c == 0.0 for c in yearly)
     assert designed.select(F.slice("x", -1, 1)[0]).distinct().collect()[0][0] == 0.0
