@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import forecast as M
 from marketlens.plans.fact import sales_fact
+from marketlens.session import materialize
 from marketlens.sources.tables import load_tables
 
 HORIZON = 900
@@ -29,6 +30,11 @@ def forecast_series(spark: SparkSession, root: str) -> DataFrame:
     return item_series(load_tables(spark, root).items)
 
 
+def _written_series(spark: SparkSession, root: str) -> DataFrame:
+    """The item series written once: fit, calendar and prediction all read it."""
+    return materialize(spark, forecast_series(spark, root), "item_series")
+
+
 def forecast_series_day_of_month(spark: SparkSession, root: str) -> DataFrame:
     """Dates with items: y = the day of month, weight = items on that date."""
     items = load_tables(spark, root).items
@@ -67,7 +73,7 @@ def forecast_trend_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def seasonal_fit_values(spark: SparkSession, root: str) -> DataFrame:
     """Fitted values of trend + weekly + yearly Fourier terms by ordinary least squares."""
-    series = forecast_series(spark, root)
+    series = _written_series(spark, root)
     ranges = M.series_range(series)
     designed = M.design(series, ranges, M.SEASONAL_OLS)
     model = M.fit(designed, M.SEASONAL_OLS)
@@ -82,7 +88,7 @@ def _fitted(series: DataFrame, keys=()):
 
 def forecast_fit(spark: SparkSession, root: str) -> DataFrame:
     """The fitted model: one row with the terms and their coefficients."""
-    series = forecast_series(spark, root)
+    series = _written_series(spark, root)
     ranges, model = _fitted(series)
     names = F.array(*[F.lit(n) for n in M.ADDITIVE_MODEL.names])
     return model.crossJoin(ranges).select(
@@ -100,14 +106,14 @@ def _forecast(series: DataFrame, calendar: DataFrame, keys=()) -> DataFrame:
 
 def forecast_predict(spark: SparkSession, root: str, horizon: int = HORIZON) -> DataFrame:
     """yhat and its band for every date of :func:`future_calendar`."""
-    series = forecast_series(spark, root)
+    series = _written_series(spark, root)
     calendar = future_calendar(spark, root, horizon)
     return _forecast(series, calendar).select("ds", "history", "y", "yhat", "yhat_lower", "yhat_upper")
 
 
 def forecast_components(spark: SparkSession, root: str, horizon: int = HORIZON) -> DataFrame:
     """Trend, weekly and yearly parts of each forecast; they sum to yhat."""
-    series = forecast_series(spark, root)
+    series = _written_series(spark, root)
     calendar = future_calendar(spark, root, horizon)
     return _forecast(series, calendar).select("ds", "history", "trend", "weekly", "yearly", "yhat")
 
@@ -119,8 +125,13 @@ def category_series(fact: DataFrame) -> DataFrame:
 
 
 def forecast_by_category(spark: SparkSession, root: str, horizon: int = HORIZON) -> DataFrame:
-    """One forecast per English category; the fits run in parallel, one group per category."""
-    series = category_series(sales_fact(spark, root))
+    """One forecast per English category; the fits run in parallel, one group per category.
+
+    The daily category series (categories x days, small) is written once, so
+    the sales fact behind it is built once although fit, calendar and
+    prediction all read the series.
+    """
+    series = materialize(spark, category_series(sales_fact(spark, root)), "category_series")
     calendar = M.future_calendar(series.select("category", "ds"), horizon, ["category"])
     return _forecast(series, calendar, ["category"]).select(
         "category", "ds", "history", "y", "yhat", "yhat_lower", "yhat_upper", "trend", "weekly", "yearly"

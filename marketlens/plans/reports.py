@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import reports as R
 from marketlens.plans.fact import CLEAN_REVIEWS_SQL, over_fact, sales_fact
+from marketlens.session import materialize
 from marketlens.sources.tables import load_tables
 
 # ------------------------------------------------------------------ fact-based
@@ -75,7 +76,11 @@ def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_sales_wide(spark: SparkSession, root: str) -> DataFrame:
-    return R.monthly_sales_wide(sales_fact(spark, root))
+    """Monthly sales pivoted by year; the monthly table is written once, so the
+    fact is built once for both the year list and the pivot."""
+    monthly = materialize(spark, R.monthly_sales(sales_fact(spark, root)), "monthly_sales")
+    years = sorted(r["year"] for r in monthly.select("year").distinct().collect())
+    return R.pivot_years(monthly, years)
 
 
 def sales_by_weekday(spark: SparkSession, root: str) -> DataFrame:

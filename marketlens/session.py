@@ -44,3 +44,13 @@ def write_table(df, path: str, mode: str = "overwrite"):
     """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write a small derived table once under a fresh run folder and read it back.
+
+    For results that a job uses several times (a daily series, a monthly
+    report): later steps read the files instead of recomputing the plan
+    behind them, and the lineage ends at the shared folder.
+    """
+    return write_table(df, f"{new_run_dir(spark, name)}/{name}")
