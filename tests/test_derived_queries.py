@@ -66,3 +66,22 @@ def test_approximate_median_fill_respects_the_rank_bound(spark, root):
             if r[c] is not None and r[c] == r[c]:
                 assert out[k][c] == r[c]
     assert all(out[k]["product_category_name"] == ref[k]["product_category_name"] for k in out)
+
+
+def test_every_text_table_round_trips_through_csv_exports(spark, sf0001, scratch):
+    from marketlens.functions.values import normalise_nans
+    from marketlens.schemas import SOURCE_TABLES
+    from marketlens.sources.csv_io import write_csv
+    from marketlens.sources.tables import read_source_csv
+
+    tables = load_tables(spark, sf0001)
+    for name in SOURCE_TABLES:
+        if name == "state_boundaries":  # WKB bytes have no CSV form; read as a table
+            continue
+        original = tables.table(name)
+        write_csv(original.select(*reversed(original.columns)), f"{scratch}/{name}")
+        back = read_source_csv(spark, f"{scratch}/{name}", name)
+        assert back.columns == original.columns
+        a, b = normalise_nans(original), normalise_nans(back)
+        assert a.count() == b.count()
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
