@@ -115,26 +115,39 @@ def order_code(order_by: Sequence[str]) -> Column:
     return F.coalesce(code, F.lit(-(1 << 62)))
 
 
+def bucket_cuts(df: DataFrame, order_by: Sequence[str], rows_per_bucket: int, max_buckets: int) -> list[float]:
+    """Cut points of :func:`order_code` splitting ``df`` into ranges of about ``rows_per_bucket`` rows.
+
+    Empty when one range suffices. Runs a row count and, for more than one
+    range, one approximate-quantile pass; at most ``max_buckets - 1`` cuts.
+    """
+    coded = df.select(order_code(order_by).cast("double").alias("__code"))
+    rows = coded.count()
+    wanted = max(1, min(max_buckets, -(-rows // rows_per_bucket)))
+    if wanted == 1:
+        return []
+    probabilities = [i / wanted for i in range(1, wanted)]
+    return sorted(set(coded.approxQuantile("__code", probabilities, 1.0 / (4 * wanted))))
+
+
 def order_buckets(df: DataFrame, order_by: Sequence[str], rows_per_bucket: int, max_buckets: int) -> DataFrame:
     """``df`` with ``__bucket``: contiguous, order-preserving ranges of about ``rows_per_bucket`` rows.
 
-    Boundaries are approximate quantiles of :func:`order_code` (one sketch
-    pass); a row's bucket is found by binary search over them. The number of
-    buckets is at most ``max_buckets`` whatever the data, so the table of
+    Boundaries are approximate quantiles of :func:`order_code`; a row's
+    bucket is found by binary search over them (``Bucketizer``). The number
+    of buckets is at most ``max_buckets`` whatever the data, so the table of
     per-bucket values is small by construction.
     """
+    return _bucketize(df, order_by, bucket_cuts(df, order_by, rows_per_bucket, max_buckets))
+
+
+def _bucketize(df: DataFrame, order_by: Sequence[str], cuts: list[float]) -> DataFrame:
     from pyspark.ml.feature import Bucketizer
 
     coded = df.withColumn("__code", order_code(order_by).cast("double"))
-    rows = coded.count()
-    wanted = max(1, min(max_buckets, -(-rows // rows_per_bucket)))
-    if wanted == 1:
+    if not cuts:
         return coded.withColumn("__bucket", F.lit(0.0))
-    probabilities = [i / wanted for i in range(1, wanted)]
-    cuts = sorted(set(coded.approxQuantile("__code", probabilities, 1.0 / (4 * wanted))))
     splits = [float("-inf"), *cuts, float("inf")]
-    if len(splits) < 3:
-        return coded.withColumn("__bucket", F.lit(0.0))
     return Bucketizer(splits=splits, inputCol="__code", outputCol="__bucket").transform(coded)
 
 
@@ -165,7 +178,8 @@ def forward_fill(
        step 1 left.
 
     Finding the bucket boundaries runs two small jobs (a count and a
-    quantile sketch) when the plan is built.
+    quantile sketch) when the plan is built. Input of at most
+    ``rows_per_bucket`` rows is one range, filled by a single ordered window.
     """
     order_by = list(order_by)
     if columns is None:
@@ -173,7 +187,12 @@ def forward_fill(
     columns = list(columns)
     if not columns:
         return df
-    keyed = order_buckets(df, order_by, rows_per_bucket, max_buckets)
+    cuts = bucket_cuts(df, order_by, rows_per_bucket, max_buckets)
+    if not cuts:
+        # At most rows_per_bucket rows: one ordered window covers them.
+        whole = Window.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumns({c: F.last(c, ignorenulls=True).over(whole) for c in columns})
+    keyed = _bucketize(df, order_by, cuts)
 
     within = Window.partitionBy("__bucket").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     filled = keyed.withColumns({c: F.last(c, ignorenulls=True).over(within) for c in columns})
