@@ -14,7 +14,6 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.text import default_stop_words
@@ -94,5 +93,3 @@ def written_report(spark: SparkSession, target: str, name: str) -> DataFrame:
     """A report table written by :func:`refresh_reports`."""
     return spark.read.parquet(f"{target}/reports/{name}")
 
-
-__all__ = ["refresh_reports", "marketplace_report_refresh", "written_report", "report_catalog", "F"]
