@@ -1,15 +1,18 @@
 """A small durable commit log for jobs that write in batches.
 
-A batch's data is written first (overwriting its own folder, so a retry
-replaces a partial attempt), then a one-row marker is written under
-``<log>/<batch column>=<id>``. Readers and restarts trust only batches with
-a marker; the marker is a single small file, so it either exists whole or
-not at all. Everything lives under the job's target folder on shared
-storage, so a restarted driver or a lost executor sees the same log.
+A batch is written to a new attempt folder of its own (never over earlier
+files), then a one-row marker naming that folder is written under the log.
+Readers and restarts trust only batches with a marker, and read only the
+attempt folder the marker names. A stop before the marker leaves an
+orphan attempt folder that nothing reads; the retry writes a new one.
+Nothing is ever deleted or overwritten, and everything lives under the
+job's target folder on shared storage, so a restarted driver or a lost
+executor sees the same log.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -20,22 +23,48 @@ _MARKER = T.StructType(
     [
         T.StructField("batch", T.StringType()),
         T.StructField("detail", T.StringType()),
+        T.StructField("location", T.StringType()),
         T.StructField("committed_at", T.StringType()),
     ]
 )
 
 
-def committed(spark: SparkSession, log: str) -> dict[str, str]:
-    """Batch id -> detail of every committed batch (empty when nothing is committed)."""
+def attempt_path(base: str) -> str:
+    """A new, unique folder under ``base`` for one attempt at writing a batch."""
+    return f"{base}/attempt-{uuid.uuid4().hex}"
+
+
+def _markers(spark: SparkSession, log: str):
     try:
-        rows = spark.read.schema(_MARKER).parquet(log).select("batch", "detail").collect()
+        return (
+            spark.read.schema(_MARKER)
+            .option("recursiveFileLookup", "true")
+            .parquet(log)
+            .orderBy("committed_at")
+            .collect()
+        )
     except AnalysisException:
-        return {}
-    return {r["batch"]: r["detail"] for r in rows}
+        return []
+
+
+def committed(spark: SparkSession, log: str) -> dict[str, str]:
+    """Batch id -> detail of every committed batch (empty when nothing is committed)."""
+    out: dict[str, str] = {}
+    for r in _markers(spark, log):
+        out.setdefault(r["batch"], r["detail"])
+    return out
+
+
+def committed_locations(spark: SparkSession, log: str) -> dict[str, str]:
+    """Batch id -> folder holding its data; the first commit of a batch wins."""
+    out: dict[str, str] = {}
+    for r in _markers(spark, log):
+        out.setdefault(r["batch"], r["location"])
+    return out
 
 
-def commit(spark: SparkSession, log: str, batch: str, detail: str = "") -> None:
-    """Record ``batch`` as committed (idempotent)."""
+def commit(spark: SparkSession, log: str, batch: str, detail: str = "", location: str = "") -> None:
+    """Record ``batch`` (its data in ``location``) as committed, in a marker file of its own."""
     stamp = datetime.now(timezone.utc).isoformat()
-    marker = spark.createDataFrame([(batch, detail, stamp)], _MARKER).coalesce(1)
-    marker.write.mode("overwrite").parquet(f"{log}/batch_id={batch}")
+    marker = spark.createDataFrame([(batch, detail, location, stamp)], _MARKER).coalesce(1)
+    marker.write.mode("errorifexists").parquet(attempt_path(f"{log}/{batch}"))

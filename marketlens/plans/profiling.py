@@ -61,7 +61,8 @@ def load_validate(spark: SparkSession, root: str, target: str, parallelism: int
     A missing or mistyped column raises before anything is written. NaN in
     double columns becomes NULL; no row is dropped. Under ``target``:
     ``typed/<table>`` holds every row, ``quarantine/<table>`` the rows that
-    break a rule, with the rule names in ``broken_rules``. The tables are
+    break a rule, with the rule names in ``broken_rules``; these folders
+    must not exist yet. The tables are
     independent jobs, run from a few driver threads. Returns rows read and
     rows flagged per table, counted from the written files.
     """
@@ -70,9 +71,9 @@ def load_validate(spark: SparkSession, root: str, target: str, parallelism: int
     def write(item: tuple[str, DataFrame]) -> DataFrame:
         name, df = item
         typed_path, bad_path = f"{target}/typed/{name}", f"{target}/quarantine/{name}"
-        df.write.mode("overwrite").parquet(typed_path)
+        df.write.mode("errorifexists").parquet(typed_path)
         flagged = Q.flag_rows(spark.read.parquet(typed_path)).where(F.size("broken_rules") > 0)
-        flagged.write.mode("overwrite").parquet(bad_path)
+        flagged.write.mode("errorifexists").parquet(bad_path)
         read_back = spark.read.parquet(typed_path).agg(F.count(F.lit(1)).alias("rows_read"))
         bad = spark.read.parquet(bad_path).agg(F.count(F.lit(1)).alias("rows_flagged"))
         return read_back.crossJoin(bad).select(F.lit(name).alias("table_name"), "rows_read", "rows_flagged")

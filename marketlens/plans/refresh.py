@@ -69,7 +69,7 @@ def refresh_reports(
     stop_words: Iterable[str] | None = None,
     parallelism: int = 4,
 ) -> DataFrame:
-    """Write the fact and every report under ``target``; return (report_name, rows written)."""
+    """Write the fact and every report under a new ``target``; return (report_name, rows written)."""
     tables = load_tables(spark, root)
     fact = write_table(build_sales_fact(tables), f"{target}/sales_fact")
     catalog = report_catalog(stop_words if stop_words is not None else default_stop_words(spark))
@@ -77,7 +77,7 @@ def refresh_reports(
     def run(item: tuple[str, Report]) -> tuple[str, int]:
         name, build = item
         path = f"{target}/reports/{name}"
-        build(fact, tables).write.mode("overwrite").parquet(path)
+        build(fact, tables).write.mode("errorifexists").parquet(path)
         return name, spark.read.parquet(path).count()
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:

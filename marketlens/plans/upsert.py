@@ -8,12 +8,13 @@ associative, commutative and idempotent: the target does not depend on
 how rows are split into batches, on batch order, or on a batch being
 applied twice.
 
-Layout under ``target``: ``versions/v=<n>`` are full versions of the table,
-``_commits`` the commit log (one marker per version, listing the batch ids
-it contains). A version becomes current only once its marker exists, so a
-run that stops half way leaves the previous version current, and the next
-run rewrites the unfinished version. Batches already in the log are
-skipped.
+Layout under ``target``: ``versions/<n>/attempt-*`` hold full versions of
+the table, ``_commits`` the commit log (one marker per version, naming its
+folder and listing the batch ids it contains). A version becomes current
+only once its marker exists, so a run that stops half way leaves the
+previous version current; the next run writes that version again into a
+new folder. Nothing is overwritten or deleted. Batches already in the log
+are skipped.
 
 Pending batches are merged together (by default all of them, or up to
 ``max_rows_per_merge`` source rows per version): because the merge is a
@@ -28,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.plans.commits import commit, committed
+from marketlens.plans.commits import attempt_path, commit, committed, committed_locations
 from marketlens.schemas import ORDER_REVIEWS
 from marketlens.session import new_run_dir
 from marketlens.sources.tables import load_tables
@@ -57,10 +58,10 @@ def _versions(spark: SparkSession, target: str) -> dict[int, list[str]]:
 
 
 def current_table(spark: SparkSession, target: str) -> DataFrame | None:
-    versions = _versions(spark, target)
-    if not versions:
+    folders = {int(v): f for v, f in committed_locations(spark, f"{target}/_commits").items()}
+    if not folders:
         return None
-    return spark.read.parquet(f"{target}/versions/v={max(versions)}").select(*COLUMNS)
+    return spark.read.parquet(folders[max(folders)]).select(*COLUMNS)
 
 
 def applied_batches(spark: SparkSession, target: str) -> set[str]:
@@ -83,8 +84,9 @@ def merge_batches(spark: SparkSession, target: str, batch_ids: list[str], rows:
     if current is not None:
         merged = current.unionByName(merged)
     version = (max(versions) if versions else 0) + 1
-    latest_per_key(merged).write.mode("overwrite").parquet(f"{target}/versions/v={version}")
-    commit(spark, f"{target}/_commits", str(version), ",".join(pending))
+    folder = attempt_path(f"{target}/versions/{version}")
+    latest_per_key(merged).write.parquet(folder)
+    commit(spark, f"{target}/_commits", str(version), ",".join(pending), location=folder)
     return version
 
 

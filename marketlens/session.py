@@ -36,13 +36,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/marketlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(df, path: str, mode: str = "overwrite"):
-    """Write ``df`` as parquet at ``path`` and return the table read back.
+def write_table(df, path: str):
+    """Write ``df`` as parquet at a new ``path`` and return the table read back.
 
+    The write fails if ``path`` exists: nothing already there is replaced.
     Reading the written files cuts the lineage, so later steps neither
     recompute the plan nor depend on executors that produced it.
     """
-    df.write.mode(mode).parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -31,10 +31,12 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as headered CSV. NULL is an empty field and an empty string
-    is a quoted empty field, so the two stay apart when read back."""
-    df.write.mode(mode).options(**_COMMON).csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as headered CSV to a new folder ``path`` (an existing one is an error).
+
+    NULL is an empty field and an empty string is a quoted empty field, so
+    the two stay apart when read back."""
+    df.write.mode("errorifexists").options(**_COMMON).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, lenient: bool = False) -> DataFrame:

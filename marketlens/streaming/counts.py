@@ -7,11 +7,12 @@ that day: late rows are never dropped, and the state holds one row per key
 (one per status, day or word), not per input row.
 
 Each micro-batch emits the keys it changed with their new totals
-(``update`` mode). ``foreachBatch`` writes them to ``updates/epoch=<n>``
-under the target folder, overwriting that one folder. A micro-batch that is
-re-run after a failure has the same epoch, input offsets and state, so it
-rewrites the same rows to the same folder: the sink is idempotent and the
-checkpoint's offset log makes the whole job exactly-once across restarts.
+(``update`` mode). ``foreachBatch`` writes them, tagged with the epoch, to a
+new attempt folder under ``updates/<epoch>`` and then records the attempt
+in ``_epochs``. A micro-batch re-run after a failure has the same epoch,
+input offsets and state, so any committed attempt of an epoch holds the
+same rows; readers take the first. With the checkpoint's offset log this
+makes the job exactly-once across restarts without overwriting anything.
 The current table is, per key, the total from the latest epoch that
 touched it (:func:`current_counts`).
 """
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.plans.commits import attempt_path, commit, committed_locations
 from marketlens.sources.tables import table_path
 
 
@@ -58,16 +60,19 @@ def running_counts(stream: DataFrame, keys: Sequence, measure: str) -> DataFrame
 
 def _epoch_writer(target: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/updates/epoch={epoch_id}")
+        folder = attempt_path(f"{target}/updates/{epoch_id}")
+        batch.withColumn("epoch", F.lit(epoch_id).cast("long")).write.parquet(folder)
+        commit(batch.sparkSession, f"{target}/_epochs", str(epoch_id), location=folder)
 
     return write
 
 
-def run_to_table(counts: DataFrame, target: str, checkpoint: str, timeout_seconds: int | None = None) -> None:
+def run_to_table(counts: DataFrame, target: str, checkpoint: str, timeout_seconds: int | None = None) -> T.StructType:
     """Process everything available now, in micro-batches, then stop.
 
     Re-running with the same ``checkpoint`` resumes after the last committed
-    micro-batch and only reads files that arrived since.
+    micro-batch and only reads files that arrived since. Returns the schema
+    of the counts.
     """
     query = (
         counts.writeStream.outputMode("update")
@@ -80,9 +85,21 @@ def run_to_table(counts: DataFrame, target: str, checkpoint: str, timeout_second
     if query.isActive:
         query.stop()
         raise TimeoutError(f"stream into {target} did not finish in {timeout_seconds} s")
+    return counts.schema
 
 
-def current_counts(spark: SparkSession, target: str, keys: Sequence[str], measure: str) -> DataFrame:
-    """The running table: per key, the total written by the latest epoch."""
-    updates = spark.read.parquet(f"{target}/updates")
+def current_counts(
+    spark: SparkSession, target: str, keys: Sequence[str], measure: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """The running table: per key, the total written by the latest epoch.
+
+    ``schema`` (keys and measure) gives the empty table's columns when no
+    epoch has been committed yet.
+    """
+    folders = sorted(committed_locations(spark, f"{target}/_epochs").values())
+    if not folders:
+        if schema is None:
+            raise ValueError(f"no committed epochs under {target}")
+        return spark.createDataFrame([], schema)
+    updates = spark.read.parquet(*folders)
     return updates.groupBy(*keys).agg(F.max_by(measure, "epoch").alias(measure))

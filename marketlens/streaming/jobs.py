@@ -24,8 +24,8 @@ from marketlens.streaming import counts as S
 def stream_order_status_counts(spark: SparkSession, root: str, target: str, files_per_batch: int | None = None) -> DataFrame:
     """Running orders per status."""
     orders = S.stream_table(spark, root, "shop_orders", SHOP_ORDERS, files_per_batch)
-    S.run_to_table(S.running_counts(orders, ["order_status"], "orders"), target, f"{target}/_checkpoint")
-    return S.current_counts(spark, target, ["order_status"], "orders")
+    schema = S.run_to_table(S.running_counts(orders, ["order_status"], "orders"), target, f"{target}/_checkpoint")
+    return S.current_counts(spark, target, ["order_status"], "orders", schema)
 
 
 def stream_daily_item_counts(spark: SparkSession, root: str, target: str, files_per_batch: int | None = None) -> DataFrame:
@@ -34,8 +34,8 @@ def stream_daily_item_counts(spark: SparkSession, root: str, target: str, files_
     daily = S.running_counts(
         items.where(F.col("shipping_limit_date").isNotNull()), [F.to_date("shipping_limit_date").alias("ds")], "items"
     )
-    S.run_to_table(daily, target, f"{target}/_checkpoint")
-    return S.current_counts(spark, target, ["ds"], "items")
+    schema = S.run_to_table(daily, target, f"{target}/_checkpoint")
+    return S.current_counts(spark, target, ["ds"], "items", schema)
 
 
 def stream_review_word_counts(
@@ -45,8 +45,8 @@ def stream_review_word_counts(
     stop = list(stop_words) if stop_words is not None else default_stop_words(spark)
     reviews = S.stream_table(spark, root, "order_reviews", ORDER_REVIEWS, files_per_batch)
     words = review_tokens(reviews, stop).select(F.explode_outer("tokens").alias("word")).where(F.col("word").isNotNull())
-    S.run_to_table(S.running_counts(words, ["word"], "occurrences"), target, f"{target}/_checkpoint")
-    return S.current_counts(spark, target, ["word"], "occurrences")
+    schema = S.run_to_table(S.running_counts(words, ["word"], "occurrences"), target, f"{target}/_checkpoint")
+    return S.current_counts(spark, target, ["word"], "occurrences", schema)
 
 
 def orders_status_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -49,12 +49,14 @@ def test_status_stream_resumes_without_loss_or_double_counting(spark, scratch):
     assert final == {"delivered": 3, "shipped": 1, "canceled": 1}
 
 
-def test_replayed_epoch_rewrites_the_same_folder(spark, scratch):
+def test_replayed_epoch_is_read_once(spark, scratch):
     batch = spark.createDataFrame([("delivered", 2)], "order_status string, orders long")
     writer = S._epoch_writer(scratch)
     writer(batch, 0)
     writer(batch, 0)
-    assert S.current_counts(spark, scratch, ["order_status"], "orders").first()["orders"] == 2
+    writer(spark.createDataFrame([("delivered", 5)], "order_status string, orders long"), 1)
+    out = S.current_counts(spark, scratch, ["order_status"], "orders").collect()
+    assert [(r["order_status"], r["orders"]) for r in out] == [("delivered", 5)]
 
 
 def _items(day: int, n: int, tag: str) -> list[dict]:
@@ -115,7 +117,8 @@ def test_monthly_fact_resumes_after_stops(spark, sf0001, scratch):
         except restart.StopRequested:
             stops += 1
     assert stops >= 2
-    staged = spark.read.parquet(f"{target}/_stage/orders").select("purchase_month").distinct().count()
+    stage = restart.stage_inputs(spark, sf0001, target)
+    staged = spark.read.parquet(f"{stage}/orders").select("purchase_month").distinct().count()
     assert len(committed(spark, f"{target}/_commits")) == staged
     expected = fact.sales_fact(spark, sf0001)
     assert out.count() == expected.count()
@@ -126,12 +129,15 @@ def test_uncommitted_month_is_rewritten_not_doubled(spark, sf0001, scratch):
     target = f"{scratch}/fact"
     with pytest.raises(restart.StopRequested):
         restart.build_fact_by_month(spark, sf0001, target, stop_after=1)
-    pending = sorted(set(r["purchase_month"] for r in spark.read.parquet(f"{target}/_stage/orders")
-                         .select("purchase_month").distinct().collect()) - set(committed(spark, f"{target}/_commits")))
+    stage = restart.stage_inputs(spark, sf0001, target)
+    staged = restart.open_stage(spark, stage)
+    pending = sorted(set(r["purchase_month"] for r in staged["orders"].select("purchase_month").distinct().collect())
+                     - set(committed(spark, f"{target}/_commits")))
     month = pending[0]
-    partial = restart.month_fact(restart.open_stage(spark, f"{target}/_stage"), month)
-    partial.write.mode("overwrite").parquet(f"{target}/fact/purchase_month={month}")
-    partial.write.mode("append").parquet(f"{target}/fact/purchase_month={month}")
+    # A stop after writing a month's rows (twice, say) but before its marker.
+    partial = restart.month_fact(staged, month)
+    partial.write.parquet(f"{target}/fact/{month}/attempt-stopped")
+    partial.write.mode("append").parquet(f"{target}/fact/{month}/attempt-stopped")
     out = restart.build_fact_by_month(spark, sf0001, target)
     expected = fact.sales_fact(spark, sf0001)
     assert out.count() == expected.count()
