@@ -75,28 +75,10 @@ def duplicate_profile(name: str, df: DataFrame) -> DataFrame:
     )
 
 
-def orphan_check(child_name: str, child: DataFrame, child_col: str, parent_name: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Child rows with a non-null key, and those whose key has no parent row.
-
-    Child keys are counted per distinct value first, so a key held by a
-    third of the rows becomes a single row before the join; parent keys are
-    de-duplicated so the join cannot multiply.
-    """
-    values = child.where(F.col(child_col).isNotNull()).groupBy(F.col(child_col).alias("__k")).agg(
-        F.count(F.lit(1)).alias("__n")
-    )
-    keys = parent.select(F.col(parent_col).alias("__k")).where(F.col("__k").isNotNull()).distinct()
-    found = keys.withColumn("__found", F.lit(True))
-    joined = values.join(found, "__k", "left")
-    return joined.agg(
-        F.sum("__n").alias("child_rows"),
-        F.sum(F.when(F.col("__found").isNull(), F.col("__n")).otherwise(0)).alias("orphan_rows"),
-    ).select(
-        F.lit(f"{child_name}.{child_col}").alias("child"),
-        F.lit(f"{parent_name}.{parent_col}").alias("parent"),
-        F.coalesce(F.col("child_rows"), F.lit(0)).cast("long").alias("child_rows"),
-        F.coalesce(F.col("orphan_rows"), F.lit(0)).cast("long").alias("orphan_rows"),
-    )
+def _tagged_keys(df: DataFrame, relation: int, column: str) -> DataFrame:
+    """Non-null values of ``column`` as strings, tagged with a relation number."""
+    keys = df.select(F.lit(relation).alias("__rel"), F.col(column).cast("string").alias("__k"))
+    return keys.where(F.col("__k").isNotNull())
 
 
 # Foreign-key relations among the source tables: (child, column, parent, column).
@@ -116,7 +98,33 @@ RELATIONS = (
 
 
 def referential_checks(tables: Mapping[str, DataFrame], relations=RELATIONS) -> DataFrame:
-    return _union([orphan_check(c, tables[c], cc, p, tables[p], pc) for c, cc, p, pc in relations])
+    """Child rows with a non-null key and orphan rows, for every relation, in one pass.
+
+    Child keys of all relations are tagged with their relation and counted
+    per (relation, key) in one partial aggregate, so a key held by a third
+    of a table becomes a single row; parent keys are de-duplicated per
+    relation; one join then marks the orphans. Relations without child rows
+    still get a row, from the small literal list of relations.
+    """
+    children = _union([_tagged_keys(tables[c], i, cc) for i, (c, cc, _, _) in enumerate(relations)])
+    parents = _union([_tagged_keys(tables[p], i, pc) for i, (_, _, p, pc) in enumerate(relations)]).distinct()
+    counts = children.groupBy("__rel", "__k").agg(F.count(F.lit(1)).alias("__n"))
+    joined = counts.join(parents.withColumn("__found", F.lit(True)), ["__rel", "__k"], "left")
+    per_relation = joined.groupBy("__rel").agg(
+        F.sum("__n").alias("child_rows"),
+        F.sum(F.when(F.col("__found").isNull(), F.col("__n")).otherwise(0)).alias("orphan_rows"),
+    )
+    spark = next(iter(tables.values())).sparkSession
+    names = spark.createDataFrame(
+        [(i, f"{c}.{cc}", f"{p}.{pc}") for i, (c, cc, p, pc) in enumerate(relations)],
+        "__rel int, child string, parent string",
+    )
+    return names.join(per_relation, "__rel", "left").select(
+        "child",
+        "parent",
+        F.coalesce(F.col("child_rows"), F.lit(0)).cast("long").alias("child_rows"),
+        F.coalesce(F.col("orphan_rows"), F.lit(0)).cast("long").alias("orphan_rows"),
+    )
 
 
 # ------------------------------------------------------------- validation rules
