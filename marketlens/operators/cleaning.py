@@ -146,9 +146,10 @@ def _bucketize(df: DataFrame, order_by: Sequence[str], cuts: list[float]) -> Dat
 
     coded = df.withColumn("__code", order_code(order_by).cast("double"))
     if not cuts:
-        return coded.withColumn("__bucket", F.lit(0.0))
+        return coded.withColumn("__bucket", F.lit(0))
     splits = [float("-inf"), *cuts, float("inf")]
-    return Bucketizer(splits=splits, inputCol="__code", outputCol="__bucket").transform(coded)
+    bucketed = Bucketizer(splits=splits, inputCol="__code", outputCol="__bucket_index").transform(coded)
+    return bucketed.withColumn("__bucket", F.col("__bucket_index").cast("int")).drop("__bucket_index")
 
 
 def forward_fill(

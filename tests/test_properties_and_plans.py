@@ -117,3 +117,49 @@ def test_forward_fill_buckets_are_balanced_even_when_one_second_is_hot(spark):
     df = spark.createDataFrame(rows, "order_id string, t timestamp_ntz")
     sizes = [r["count"] for r in order_buckets(df, ["t", "order_id"], 500, 1000).groupBy("__bucket").count().collect()]
     assert sum(sizes) == 9000 and len(sizes) >= 12 and max(sizes) <= 1500
+
+
+class _static_plans:
+    """Plan without broadcasts or adaptive re-planning, as on data too big to broadcast."""
+
+    def __init__(self, spark):
+        self.spark = spark
+        self.saved = {}
+
+    def __enter__(self):
+        for key, value in (("spark.sql.autoBroadcastJoinThreshold", "-1"), ("spark.sql.adaptive.enabled", "false")):
+            self.saved[key] = self.spark.conf.get(key)
+            self.spark.conf.set(key, value)
+        return self
+
+    def __exit__(self, *exc):
+        for key, value in self.saved.items():
+            self.spark.conf.set(key, value)
+
+
+def test_map_weights_join_two_aggregates_not_rows(spark, sf0001):
+    from marketlens.plans import geo
+
+    with _static_plans(spark):
+        plan = _plan(geo.order_density_heatmap(spark, sf0001))
+    assert "SortMergeJoin [zip_code_prefix" in plan
+    assert "HashAggregate(keys=[customer_zip_code_prefix" in plan
+    assert "HashAggregate(keys=[geolocation_zip_code_prefix" in plan
+    assert "Join [order_id" not in plan
+
+
+def test_fact_order_level_joins_share_one_partitioning(spark, sf0001):
+    with _static_plans(spark):
+        plan = _plan(fact.sales_fact(spark, sf0001))
+    # orders, enriched items, reviews and payments: one exchange each on order_id.
+    assert plan.count("Exchange hashpartitioning(order_id") == 4
+    assert plan.count("SortMergeJoin [order_id") == 3
+
+
+def test_forward_fill_carries_are_broadcast(spark, sf0001):
+    from marketlens.sources.tables import load_tables
+
+    orders = load_tables(spark, sf0001).orders
+    with _static_plans(spark):
+        plan = _plan(forward_fill(orders, ["order_purchase_timestamp", "order_id"], rows_per_bucket=100))
+    assert "BroadcastHashJoin [__bucket" in plan
