@@ -14,7 +14,8 @@ input offsets and state, so any committed attempt of an epoch holds the
 same rows; readers take the first. With the checkpoint's offset log this
 makes the job exactly-once across restarts without overwriting anything.
 The current table is, per key, the total from the latest epoch that
-touched it (:func:`current_counts`).
+touched it (:func:`current_counts`). :func:`compact` folds many epochs into
+one snapshot so that reading the table does not grow with the stream's age.
 """
 
 from __future__ import annotations
@@ -93,13 +94,47 @@ def current_counts(
 ) -> DataFrame:
     """The running table: per key, the total written by the latest epoch.
 
-    ``schema`` (keys and measure) gives the empty table's columns when no
-    epoch has been committed yet.
+    Reads the latest committed snapshot (see :func:`compact`) and only the
+    epochs committed after it. ``schema`` (keys and measure) gives the empty
+    table's columns when nothing has been committed yet.
     """
-    folders = sorted(committed_locations(spark, f"{target}/_epochs").values())
-    if not folders:
+    rows = _latest_rows(spark, target)
+    if rows is None:
         if schema is None:
             raise ValueError(f"no committed epochs under {target}")
         return spark.createDataFrame([], schema)
-    updates = spark.read.parquet(*folders)
-    return updates.groupBy(*keys).agg(F.max_by(measure, "epoch").alias(measure))
+    return rows.groupBy(*keys).agg(F.max_by(measure, "epoch").alias(measure))
+
+
+def _latest_rows(spark: SparkSession, target: str) -> DataFrame | None:
+    snapshots = {int(e): f for e, f in committed_locations(spark, f"{target}/_snapshots").items()}
+    since = max(snapshots) if snapshots else -1
+    epochs = committed_locations(spark, f"{target}/_epochs")
+    folders = [f for e, f in sorted(epochs.items(), key=lambda kv: int(kv[0])) if int(e) > since]
+    if snapshots:
+        folders.insert(0, snapshots[since])
+    return spark.read.parquet(*folders) if folders else None
+
+
+def pending_epochs(spark: SparkSession, target: str) -> int:
+    """Committed epochs not yet folded into a snapshot."""
+    snapshots = [int(e) for e in committed_locations(spark, f"{target}/_snapshots")]
+    since = max(snapshots) if snapshots else -1
+    return sum(1 for e in committed_locations(spark, f"{target}/_epochs") if int(e) > since)
+
+
+def compact(spark: SparkSession, target: str, keys: Sequence[str], measure: str, min_epochs: int = 50) -> bool:
+    """Fold the committed epochs into a snapshot once ``min_epochs`` have piled up.
+
+    The snapshot is the current table, tagged with the last epoch it covers,
+    written to a new folder and committed; earlier epoch folders are no
+    longer read (and are left in place). Returns whether it compacted.
+    """
+    if pending_epochs(spark, target) < min_epochs:
+        return False
+    last = max(int(e) for e in committed_locations(spark, f"{target}/_epochs"))
+    current = current_counts(spark, target, keys, measure).withColumn("epoch", F.lit(last).cast("long"))
+    folder = attempt_path(f"{target}/snapshots/{last}")
+    current.write.parquet(folder)
+    commit(spark, f"{target}/_snapshots", str(last), location=folder)
+    return True

@@ -67,6 +67,20 @@ def _items(day: int, n: int, tag: str) -> list[dict]:
     ]
 
 
+def test_compaction_keeps_the_table_and_bounds_the_reads(spark, scratch):
+    writer = S._epoch_writer(scratch)
+    for epoch, (status, n) in enumerate([("a", 1), ("b", 2), ("a", 3), ("c", 1)]):
+        writer(spark.createDataFrame([(status, n)], "order_status string, orders long"), epoch)
+    before = sorted(map(tuple, S.current_counts(spark, scratch, ["order_status"], "orders").collect()))
+    assert not S.compact(spark, scratch, ["order_status"], "orders", min_epochs=5)
+    assert S.compact(spark, scratch, ["order_status"], "orders", min_epochs=4)
+    assert S.pending_epochs(spark, scratch) == 0
+    writer(spark.createDataFrame([("b", 7)], "order_status string, orders long"), 4)
+    after = sorted(map(tuple, S.current_counts(spark, scratch, ["order_status"], "orders").collect()))
+    assert before == [("a", 3), ("b", 2), ("c", 1)]
+    assert after == [("a", 3), ("b", 7), ("c", 1)]
+
+
 def test_daily_items_stream_reads_only_its_table(spark, scratch):
     landing = f"{scratch}/landing"
     _land(landing, "order_items.parquet", ORDER_ITEMS, _items(1, 2, "a") + _items(5, 1, "b"))
