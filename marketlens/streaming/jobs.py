@@ -2,9 +2,10 @@
 
 Each job streams one source table into running counts under ``target``
 (a folder that persists between runs) with its checkpoint in
-``target/_checkpoint``; calling it again resumes where it stopped. The
-``(spark, root)`` forms run once into a fresh folder under the shared
-checkpoint folder and return the final table.
+``target/_checkpoint``; calling it again resumes where it stopped. Each
+run ends by writing the current counts as a committed snapshot table under
+``target/snapshots``. The ``(spark, root)`` forms run once into a fresh
+folder under the shared checkpoint folder and return the final table.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def stream_order_status_counts(spark: SparkSession, root: str, target: str, file
     """Running orders per status."""
     orders = S.stream_table(spark, root, "shop_orders", SHOP_ORDERS, files_per_batch)
     schema = S.run_to_table(S.running_counts(orders, ["order_status"], "orders"), target, f"{target}/_checkpoint")
-    S.compact(spark, target, ["order_status"], "orders")
+    S.compact(spark, target, ["order_status"], "orders", min_epochs=1)
     return S.current_counts(spark, target, ["order_status"], "orders", schema)
 
 
@@ -36,7 +37,7 @@ def stream_daily_item_counts(spark: SparkSession, root: str, target: str, files_
         items.where(F.col("shipping_limit_date").isNotNull()), [F.to_date("shipping_limit_date").alias("ds")], "items"
     )
     schema = S.run_to_table(daily, target, f"{target}/_checkpoint")
-    S.compact(spark, target, ["ds"], "items")
+    S.compact(spark, target, ["ds"], "items", min_epochs=1)
     return S.current_counts(spark, target, ["ds"], "items", schema)
 
 
@@ -48,7 +49,7 @@ def stream_review_word_counts(
     reviews = S.stream_table(spark, root, "order_reviews", ORDER_REVIEWS, files_per_batch)
     words = review_tokens(reviews, stop).select(F.explode_outer("tokens").alias("word")).where(F.col("word").isNotNull())
     schema = S.run_to_table(S.running_counts(words, ["word"], "occurrences"), target, f"{target}/_checkpoint")
-    S.compact(spark, target, ["word"], "occurrences")
+    S.compact(spark, target, ["word"], "occurrences", min_epochs=1)
     return S.current_counts(spark, target, ["word"], "occurrences", schema)
 
 

@@ -165,3 +165,15 @@ def test_refresh_writes_every_report_with_its_row_count(spark, sf0001, scratch):
     assert out["orders_by_weekday"] == reports.orders_by_weekday(spark, sf0001).count()
     written = refresh.written_report(spark, scratch, "sales_by_category")
     assert written.agg(F.sum("sales")).first()[0] == spark.read.parquet(f"{scratch}/sales_fact").count()
+
+
+def test_status_job_resumes_on_a_folder_table_and_snapshots_each_run(spark, scratch):
+    table = f"{scratch}/root/shop_orders.parquet"
+    _land(table, "part-0.parquet", SHOP_ORDERS, _orders(["delivered", "shipped"]))
+    first = J.stream_order_status_counts(spark, f"{scratch}/root", f"{scratch}/out")
+    assert sorted(map(tuple, first.collect())) == [("delivered", 1), ("shipped", 1)]
+    _land(table, "part-1.parquet", SHOP_ORDERS, _orders(["delivered", "canceled"], start=10))
+    second = J.stream_order_status_counts(spark, f"{scratch}/root", f"{scratch}/out")
+    assert sorted(map(tuple, second.collect())) == [("canceled", 1), ("delivered", 2), ("shipped", 1)]
+    assert len(committed(spark, f"{scratch}/out/_snapshots")) == 2
+    assert S.pending_epochs(spark, f"{scratch}/out") == 0
