@@ -396,3 +396,52 @@ def repeat_buyer_rate_by_state(orders: DataFrame, customers: DataFrame) -> DataF
         F.count_if(F.col("orders") >= 2).alias("repeat_buyers"),
         (F.count_if(F.col("orders") >= 2) / F.count(F.lit(1))).alias("repeat_rate"),
     )
+
+
+def seller_rating_vs_lateness(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller: items handed to the carrier, the share handed over after the
+    shipping limit, and the mean review score of its items' orders.
+
+    Scores are averaged over item x review rows (an order's review counts once
+    per item of the seller in it); NaN scores are ignored. Reviews are first
+    reduced to a score sum and count per order, so the join does not fan out.
+    """
+    carrier = F.col("order_delivered_carrier_date")
+    score = nan_to_null("review_score")
+    per_order = (
+        reviews.where(score.isNotNull())
+        .groupBy("order_id")
+        .agg(F.sum(score).alias("__score_sum"), F.count(F.lit(1)).alias("__scored"))
+    )
+    handed = items.select("order_id", "seller_id", "shipping_limit_date").join(
+        orders.select("order_id", "order_delivered_carrier_date").where(carrier.isNotNull()), "order_id"
+    )
+    rated = handed.join(per_order, "order_id", "left")
+    return (
+        rated.where(F.col("seller_id").isNotNull())
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("items_handed_over"),
+            (F.count_if(carrier > F.col("shipping_limit_date")) / F.count(F.lit(1))).alias("late_share"),
+            (F.sum("__score_sum") / F.sum("__scored")).alias("avg_score"),
+        )
+    )
+
+
+def freight_ratio_by_state(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer state: item rows, price and freight totals, and freight over price."""
+    joined = (
+        items.select("order_id", "price", "freight_value")
+        .join(orders.select("order_id", "customer_id"), "order_id")
+        .join(customers.select("customer_id", "customer_state"), "customer_id")
+    )
+    return (
+        joined.where(F.col("customer_state").isNotNull())
+        .groupBy(F.col("customer_state").alias("state"))
+        .agg(
+            F.count(F.lit(1)).alias("items"),
+            F.sum("price").alias("revenue"),
+            F.sum("freight_value").alias("freight"),
+        )
+        .withColumn("freight_ratio", F.col("freight") / F.col("revenue"))
+    )

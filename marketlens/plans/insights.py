@@ -1,4 +1,5 @@
-"""Further marketplace views: seller logistics, category revenue, review answers, repeat buyers."""
+"""Further marketplace views: seller logistics and ratings, category revenue, freight burden,
+review answers and repeat buyers."""
 
 from __future__ import annotations
 
@@ -27,6 +28,32 @@ def repeat_buyer_rate_by_state(spark: SparkSession, root: str) -> DataFrame:
     return R.repeat_buyer_rate_by_state(t.orders, t.customers)
 
 
+def seller_rating_vs_lateness(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return R.seller_rating_vs_lateness(t.items, t.orders, t.reviews)
+
+
+def freight_ratio_by_state(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return R.freight_ratio_by_state(t.items, t.orders, t.customers)
+
+
+SELLER_RATING_VS_LATENESS_SQL = (
+    "WITH r AS (SELECT order_id, sum(review_score) AS s, count(*) AS n FROM order_reviews "
+    "WHERE review_score IS NOT NULL AND NOT isnan(review_score) GROUP BY 1), "
+    "h AS (SELECT i.seller_id, i.shipping_limit_date, o.order_delivered_carrier_date AS carrier, r.s, r.n "
+    "FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id LEFT JOIN r ON r.order_id = i.order_id "
+    "WHERE o.order_delivered_carrier_date IS NOT NULL AND i.seller_id IS NOT NULL) "
+    "SELECT seller_id, count(*) AS items_handed_over, "
+    "(count(*) FILTER (WHERE carrier > shipping_limit_date)) / count(*) AS late_share, "
+    "sum(s) / sum(n) AS avg_score FROM h GROUP BY 1"
+)
+FREIGHT_RATIO_BY_STATE_SQL = (
+    "SELECT c.customer_state AS state, count(*) AS items, sum(i.price) AS revenue, sum(i.freight_value) AS freight, "
+    "sum(i.freight_value) / sum(i.price) AS freight_ratio "
+    "FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id JOIN customers c ON o.customer_id = c.customer_id "
+    "WHERE c.customer_state IS NOT NULL GROUP BY 1"
+)
 SELLER_DELIVERY_PERFORMANCE_SQL = (
     "SELECT i.seller_id, count(*) AS items_handed_over, "
     "count(*) FILTER (WHERE o.order_delivered_carrier_date > i.shipping_limit_date) AS late_handovers, "
