@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,37 +98,52 @@ def _order_key(order_by: Sequence[str]) -> Column:
 _PREFIX_BITS = 24
 
 
-def order_code(order_by: Sequence[str]) -> Column:
+def _seconds(ts: str) -> Column:
+    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts))
+
+
+def order_code(order_by: Sequence[str], origin: int = 0) -> Column:
     """A long that never decreases along the (timestamp, string tie-break) order.
 
-    Whole seconds since 1970 of the first column, shifted left, plus the
-    first three UTF-8 bytes of the second column (Spark compares strings by
-    their bytes). Rows sharing a second are thereby spread by their ids, so
-    even a single hot second splits into many ranges. Rows sharing both the
-    second and the first three id bytes cannot be split; with random hex
-    ids that is 1/4096 of a second's rows.
+    Whole seconds since ``origin`` (seconds since 1970) of the first column,
+    shifted left, plus the first three UTF-8 bytes of the second column
+    (Spark compares strings by their bytes). Rows sharing a second are
+    thereby spread by their ids, so even a single hot second splits into
+    many ranges. Rows sharing both the second and the first three id bytes
+    cannot be split; with random hex ids that is 1/4096 of a second's rows.
+    Counting from the data's first second keeps the code below 2**53, exact
+    as a double, for spans up to about 17 years.
     """
-    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(order_by[0]))
-    code = seconds * F.lit(1 << _PREFIX_BITS)
+    code = (_seconds(order_by[0]) - F.lit(origin)) * F.lit(1 << _PREFIX_BITS)
     if len(order_by) > 1:
         head = F.rpad(F.substring(F.hex(F.col(order_by[1]).cast("string")), 1, 6), 6, "0")
         code = code + F.coalesce(F.conv(head, 16, 10).cast("long"), F.lit(0))
     return F.coalesce(code, F.lit(-(1 << 62)))
 
 
-def bucket_cuts(df: DataFrame, order_by: Sequence[str], rows_per_bucket: int, max_buckets: int) -> list[float]:
+@dataclass(frozen=True)
+class OrderRanges:
+    """Cut points of the order code (empty: one range) and the code's origin second."""
+
+    origin: int
+    cuts: tuple[float, ...]
+
+
+def bucket_cuts(df: DataFrame, order_by: Sequence[str], rows_per_bucket: int, max_buckets: int) -> OrderRanges:
     """Cut points of :func:`order_code` splitting ``df`` into ranges of about ``rows_per_bucket`` rows.
 
-    Empty when one range suffices. Runs a row count and, for more than one
-    range, one approximate-quantile pass; at most ``max_buckets - 1`` cuts.
+    One job finds the row count and the first second; for more than one
+    range, one approximate-quantile pass finds at most ``max_buckets - 1``
+    cuts.
     """
-    coded = df.select(order_code(order_by).cast("double").alias("__code"))
-    rows = coded.count()
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(_seconds(order_by[0])).alias("first")).first()
+    rows, origin = stats["n"], stats["first"] or 0
     wanted = max(1, min(max_buckets, -(-rows // rows_per_bucket)))
     if wanted == 1:
-        return []
+        return OrderRanges(origin, ())
+    coded = df.select(order_code(order_by, origin).cast("double").alias("__code"))
     probabilities = [i / wanted for i in range(1, wanted)]
-    return sorted(set(coded.approxQuantile("__code", probabilities, 1.0 / (4 * wanted))))
+    return OrderRanges(origin, tuple(sorted(set(coded.approxQuantile("__code", probabilities, 1.0 / (4 * wanted))))))
 
 
 def order_buckets(df: DataFrame, order_by: Sequence[str], rows_per_bucket: int, max_buckets: int) -> DataFrame:
@@ -141,13 +157,13 @@ def order_buckets(df: DataFrame, order_by: Sequence[str], rows_per_bucket: int,
     return _bucketize(df, order_by, bucket_cuts(df, order_by, rows_per_bucket, max_buckets))
 
 
-def _bucketize(df: DataFrame, order_by: Sequence[str], cuts: list[float]) -> DataFrame:
+def _bucketize(df: DataFrame, order_by: Sequence[str], ranges: OrderRanges) -> DataFrame:
     from pyspark.ml.feature import Bucketizer
 
-    coded = df.withColumn("__code", order_code(order_by).cast("double"))
-    if not cuts:
+    coded = df.withColumn("__code", order_code(order_by, ranges.origin).cast("double"))
+    if not ranges.cuts:
         return coded.withColumn("__bucket", F.lit(0))
-    splits = [float("-inf"), *cuts, float("inf")]
+    splits = [float("-inf"), *ranges.cuts, float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="__code", outputCol="__bucket_index").transform(coded)
     return bucketed.withColumn("__bucket", F.col("__bucket_index").cast("int")).drop("__bucket_index")
 
@@ -188,12 +204,12 @@ def forward_fill(
     columns = list(columns)
     if not columns:
         return df
-    cuts = bucket_cuts(df, order_by, rows_per_bucket, max_buckets)
-    if not cuts:
+    ranges = bucket_cuts(df, order_by, rows_per_bucket, max_buckets)
+    if not ranges.cuts:
         # At most rows_per_bucket rows: one ordered window covers them.
         whole = Window.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
         return df.withColumns({c: F.last(c, ignorenulls=True).over(whole) for c in columns})
-    keyed = _bucketize(df, order_by, cuts)
+    keyed = _bucketize(df, order_by, ranges)
 
     within = Window.partitionBy("__bucket").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     filled = keyed.withColumns({c: F.last(c, ignorenulls=True).over(within) for c in columns})

@@ -116,7 +116,7 @@ def test_forward_fill_buckets_are_balanced_even_when_one_second_is_hot(spark):
     rows += [(hashlib.md5(f"calm{i}".encode()).hexdigest(), hot + timedelta(minutes=i)) for i in range(6000)]
     df = spark.createDataFrame(rows, "order_id string, t timestamp_ntz")
     sizes = [r["count"] for r in order_buckets(df, ["t", "order_id"], 500, 1000).groupBy("__bucket").count().collect()]
-    assert sum(sizes) == 9000 and len(sizes) >= 12 and max(sizes) <= 1500
+    assert sum(sizes) == 9000 and len(sizes) >= 15 and max(sizes) <= 750
 
 
 class _static_plans:
