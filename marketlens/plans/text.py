@@ -28,8 +28,13 @@ def review_word_counts(spark: SparkSession, root: str, stop_words: Iterable[str]
     return X.review_word_counts(load_tables(spark, root).reviews, _stop(spark, stop_words))
 
 
-def top_review_words(spark: SparkSession, root: str, stop_words: Iterable[str] | None = None) -> DataFrame:
-    return X.top_words(review_word_counts(spark, root, stop_words), 20)
+def top_review_words(spark: SparkSession, root: str) -> DataFrame:
+    return top_words_of(spark, root)
+
+
+def top_words_of(spark: SparkSession, root: str, stop_words: Iterable[str] | None = None, k: int = 20) -> DataFrame:
+    """The k most frequent words per reported score (5, 4, 1), with the given stop words."""
+    return X.top_words(review_word_counts(spark, root, stop_words), k)
 
 
 COMMENTED_REVIEWS_SQL = (
