@@ -39,17 +39,20 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**_COMMON).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, lenient: bool = False) -> DataFrame:
-    """Read headered CSV with an explicit schema, letting quoted records span lines.
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType, lenient: bool = False, multi_line: bool = True
+) -> DataFrame:
+    """Read headered CSV with an explicit schema.
 
-    An unquoted empty field reads as NULL and a quoted one as the empty string.
-    A value that does not parse as its column's type fails the read, or with
-    ``lenient`` becomes NULL.
+    With ``multi_line`` quoted records may span lines (needed for free text);
+    without it each file can be split across tasks. An unquoted empty field
+    reads as NULL and a quoted one as the empty string. A value that does not
+    parse as its column's type fails the read, or with ``lenient`` becomes NULL.
     """
     raw = (
         spark.read.schema(schema)
         .options(**_COMMON)
-        .option("multiLine", "true")
+        .option("multiLine", "true" if multi_line else "false")
         .option("emptyValue", _EMPTY_MARK)
         .option("mode", "PERMISSIVE" if lenient else "FAILFAST")
         .csv(path)

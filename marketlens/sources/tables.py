@@ -47,17 +47,25 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*[f.name for f in declared.fields])
 
 
+# Tables whose free text may hold line breaks inside quoted fields.
+MULTI_LINE_TABLES = ("order_reviews",)
+
+
 def read_source_csv(spark: SparkSession, path: str, name: str, lenient: bool = False) -> DataFrame:
     """Read a headered CSV export of table ``name`` with its declared types.
 
     Columns are matched by header name (exports may add or reorder
     columns); a declared column missing from the header fails the read.
-    Records may span lines inside quotes, as review texts do.
+    Records of the review table may span lines inside quotes; the other
+    tables are read line by line, so their files split across tasks.
     """
     declared = SOURCE_SCHEMAS[name]
     schema = header_schema(spark, path, declared)
     check_schema(name, schema, declared)
-    return read_csv(spark, path, schema, lenient=lenient).select(*[f.name for f in declared.fields])
+    multi_line = name in MULTI_LINE_TABLES
+    return read_csv(spark, path, schema, lenient=lenient, multi_line=multi_line).select(
+        *[f.name for f in declared.fields]
+    )
 
 
 @dataclass
