@@ -180,6 +180,7 @@ def test_orders_by_weekday_labels_follow_the_weekday(spark):
 # ---------------------------------------------------------------------- text
 
 
+# Review messages made up for the test.
 @pytest.mark.parametrize(
     "message,expected",
     [
