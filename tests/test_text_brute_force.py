@@ -81,6 +81,6 @@ def test_word_count_stream_matches_brute_force(spark, root, scratch):
 def test_no_break_space_splits_words(spark):
     from marketlens.functions.text import tokens
 
-    # Made-up review text with a no-break space and a narrow no-break space.
+    # Made-up review text with no-break, narrow no-break and em spaces.
     df = spark.createDataFrame([("bom\u00a0preço\u202fentrega\u2003rápida",)], "m string")
     assert df.select(tokens("m", [])).first()[0] == ["bom", "preço", "entrega", "rápida"]
