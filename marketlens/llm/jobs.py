@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_bpe, line_dedup
+from marketlens.llm import byte_bpe, line_dedup, simhash
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -38,3 +38,9 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint of every document over 4-word shingles, and its group of fingerprints chained within 4 bits."""
+    groups = simhash.near_duplicate_groups(table(spark, root, "documents"), width=4, bits=4)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
