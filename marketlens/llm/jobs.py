@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_bpe, line_dedup, simhash
+from marketlens.llm import byte_bpe, line_dedup, simhash, toxicity
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -44,3 +44,21 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint of every document over 4-word shingles, and its group of fingerprints chained within 4 bits."""
     groups = simhash.near_duplicate_groups(table(spark, root, "documents"), width=4, bits=4)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def held_out(id: str = "doc_id"):
+    """Whether a document's label is kept back to test models: the third of ids whose CRC-32 leaves remainder 1."""
+    return F.crc32(F.col(id).cast("string").cast("binary")) % 3 == 1
+
+
+def fit_toxicity(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
+    """A toxicity model from at most 20,000 labelled documents that aren't held out."""
+    labels = toxicity.sample_labels(table(spark, root, "labels").select("doc_id", "toxic").where(~held_out()))
+    return toxicity.fit(table(spark, root, "documents").select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, with its toxic passages, and whether its label was kept from the model."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    scored = toxicity.find_toxic_passages(docs, fit_toxicity(spark, root))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages")
