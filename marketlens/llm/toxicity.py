@@ -1,9 +1,9 @@
 """Toxic passages by maximal scoring segments, and a calibrated score per document.
 
-Words are weighed by the log-odds of their use in toxic and other texts,
+Words are weighed by the log-odds of their stems in toxic and other texts,
 smoothed with a Dirichlet prior that follows the language as a whole (Monroe
-et al., 2008); only words that are toxic beyond chance keep a weight, all
-others cost a little. In one pass over a text, the Ruzzo-Tompa scan finds
+et al., 2008); only stems that are toxic beyond chance keep a weight, all
+other words cost a little. In one pass over a text, the Ruzzo-Tompa scan finds
 every maximal passage of positive total. A passage's total is judged by the
 extreme-value law for such maxima (Karlin and Altschul, 1990), so that a long
 text needs more than a short one, and the evidence of all significant
@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,15 @@ from marketlens.llm.batches import extend, extended, portions
 from marketlens.session import materialize
 
 WORD = re.compile(r"\w+")
+LONGEST_STEM = 8
+#: Words whose weights a task remembers before it starts anew.
+REMEMBERED = 500_000
 PASSAGES = ArrayType(StructType([StructField("start", IntegerType()), StructField("end", IntegerType()), StructField("evidence", DoubleType())]))
 
 
 @dataclass
 class ToxicityModel:
-    """``weights``: log-odds of toxic words. ``cost``: what any other word takes off a passage.
+    """``weights``: log-odds of toxic stems. ``cost``: what any other word takes off a passage.
 
     ``scale`` and ``offset`` are the parameters lambda and log K of the
     extreme-value law; ``slope`` and ``base`` map evidence to log-odds.
@@ -44,11 +48,20 @@ class ToxicityModel:
     offset: float
     slope: float = 1.0
     base: float = 0.0
+    known: dict[str, float] = field(default_factory=dict)
+
+    def word_weights(self, words: list[str]) -> Iterator[float]:
+        """The weight of each word's most toxic stem, 0 if it has none."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        for word in set(words).difference(self.known):
+            self.known[word] = max(self.weights.get(stem, 0.0) for stem in stems(word))
+        return map(self.known.get, words)
 
     def passages(self, text: str) -> list[tuple[int, int, float]]:
         """Start and end (in characters) of every significant passage with its evidence, the negative log of its expected count."""
         words = WORD.findall(text.lower())
-        hits = [(i, self.weights[word]) for i, word in enumerate(words) if word in self.weights]
+        hits = [(i, weight) for i, weight in enumerate(self.word_weights(words)) if weight]
         if not hits:
             return []
         chance = self.offset + math.log(len(words))
@@ -88,34 +101,44 @@ def maximal_segments(hits: list[tuple[int, float]], cost: float) -> list[tuple[i
     return [(first, last, after - before) for first, last, before, after, _ in kept]
 
 
-def _count_words(text: str, label: str):
+def stems(word: str) -> list[str]:
+    """The word and its beginnings of 3 letters or more, so that inflected and compound forms share what they start with."""
+    return [word[:n] for n in range(3, min(len(word), LONGEST_STEM + 1))] + [word]
+
+
+def _count_stems(text: str, label: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, text):
+            counts = Counter(), Counter()
             for value, toxic in zip(batch.column(text).to_pylist(), batch.column(label).to_pylist()):
-                words, n = np.unique(np.array(WORD.findall((value or "").lower()), dtype=object), return_counts=True)
-                yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.string()), "toxic": pa.array([bool(toxic)] * len(n)), "n": n})
+                counts[toxic == 1].update({stem for word in set(WORD.findall((value or "").lower())) for stem in stems(word)})
+            other, toxic = counts
+            found = list(toxic | other)
+            yield pa.RecordBatch.from_pydict({"stem": pa.array(found, pa.string()), "toxic": pa.array([toxic[x] for x in found], pa.int64()), "other": pa.array([other[x] for x in found], pa.int64())})
 
     return count
 
 
-def word_weights(labelled: DataFrame, text: str, label: str, prior: float, min_texts: int, min_z: float) -> tuple[dict[str, float], dict[str, float]]:
-    """Log-odds of the words that are toxic beyond chance, and how likely each is in other texts."""
-    counts = labelled.select(text, label).mapInArrow(_count_words(text, label), "word string, toxic boolean, n long")
-    words = counts.groupBy("word").agg(
-        F.coalesce(F.sum(F.when(F.col("toxic"), F.col("n"))), F.lit(0)).alias("in_toxic"),
-        F.coalesce(F.sum(F.when(~F.col("toxic"), F.col("n"))), F.lit(0)).alias("in_other"),
-        F.count_if("toxic").alias("texts"),
-    )
-    words = materialize(labelled.sparkSession, words, "word-counts")
-    toxic, other = words.agg(F.coalesce(F.sum("in_toxic"), F.lit(0)), F.coalesce(F.sum("in_other"), F.lit(0))).first()
+def stem_weights(labelled: DataFrame, text: str, label: str, min_texts: int, min_z: float) -> dict[str, tuple[float, float]]:
+    """Log-odds of the stems that are toxic beyond chance, and how likely each is in other texts.
+
+    A stem counts once per text. The prior weighs as much as the toxic texts.
+    A longer stem is kept only where it is more toxic than the shorter ones.
+    """
+    counts = labelled.select(text, label).mapInArrow(_count_stems(text, label), "stem string, toxic long, other long")
+    counts = materialize(labelled.sparkSession, counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")), "stem-counts")
+    toxic, other = counts.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum("other"), F.lit(0))).first()
     if not toxic or not other:
-        return {}, {}
-    expected = (F.col("in_toxic") + F.col("in_other")) * F.lit(prior / (toxic + other))
-    a, b = F.col("in_toxic") + expected, F.col("in_other") + expected
-    odds = F.log(a / (toxic + prior - a)) - F.log(b / (other + prior - b))
-    found = words.where(F.col("texts") >= min_texts).select("word", odds.alias("odds"), (b / (other + prior)).alias("chance"), (odds / F.sqrt(1 / a + 1 / b)).alias("z"))
-    rows = found.where(F.col("z") >= min_z).collect()
-    return {row.word: row.odds for row in rows}, {row.word: row.chance for row in rows}
+        return {}
+    expected = (F.col("toxic") + F.col("other")) * F.lit(toxic / (toxic + other))
+    a, b = F.col("toxic") + expected, F.col("other") + expected
+    odds = F.log(a / (2 * toxic - a)) - F.log(b / (toxic + other - b))
+    found = counts.where(F.col("toxic") >= min_texts).select("stem", odds.alias("odds"), (b / (toxic + other)).alias("chance"), (odds / F.sqrt(1 / a + 1 / b)).alias("z"))
+    kept: dict[str, tuple[float, float]] = {}
+    for row in found.where(F.col("z") >= min_z).orderBy(F.length("stem"), "stem").collect():
+        if all(row.odds > kept[stem][0] + 0.5 for stem in stems(row.stem) if stem in kept):
+            kept[row.stem] = row.odds, row.chance
+    return kept
 
 
 def _decay(scores: np.ndarray, chances: np.ndarray, cost: float) -> float:
@@ -143,18 +166,19 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(at[0]), float(at[1])
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", cost: float = 0.05, prior: float = 10_000, min_texts: int = 3, min_z: float = 3.0) -> ToxicityModel:
+def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", cost: float = 0.05, min_texts: int = 3, min_z: float = 3.0) -> ToxicityModel:
     """A model from texts labelled 1 (toxic) or 0; rows without a label are left out.
 
     Give it a bounded sample of rows, as :func:`sample_labels` draws: it keeps
-    the toxic words, and the evidence and label of every row, in memory.
-    Without rows of both labels every text scores alike, as likely as not.
+    the toxic stems, and the evidence and label of every row, in memory.
+    Where no stem tells the labels apart, no text has passages.
     """
     labelled = labelled.where(F.col(label).isNotNull())
-    weights, chances = word_weights(labelled, text, label, prior, min_texts, min_z)
-    if not weights:
+    found = stem_weights(labelled, text, label, min_texts, min_z)
+    if not found:
         return ToxicityModel({}, cost, 1.0, 0.0, 0.0, -1.0)
-    scores, likely = np.array(list(weights.values())), np.array(list(chances.values()))
+    weights = {stem: odds for stem, (odds, _) in found.items()}
+    scores, likely = np.array(list(found.values())).T
     cost = max(cost, 2 * float(likely @ scores))  # passages of ordinary text must lose on average
     scale = _decay(scores, likely, cost)
     model = ToxicityModel(weights, cost, scale, math.log(float(likely @ np.exp(scale * scores))))
