@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_bpe, line_dedup, simhash, toxicity
+from marketlens.llm import byte_bpe, decontamination, line_dedup, simhash, toxicity
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -62,3 +62,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "text")
     scored = toxicity.find_toxic_passages(docs, fit_toxicity(spark, root))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item found in a document, with up to a fifth of its words changed, and the passage that holds it."""
+    return decontamination.find_benchmark_items(table(spark, root, "documents"), table(spark, root, "benchmark"))
