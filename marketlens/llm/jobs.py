@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_bpe, decontamination, line_dedup, simhash, toxicity
+from marketlens.llm import byte_bpe, decontamination, line_dedup, simhash, toxicity, url_filter
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -67,3 +67,18 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark item found in a document, with up to a fifth of its words changed, and the passage that holds it."""
     return decontamination.find_benchmark_items(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+#: Which pages to take and to leave: verdict, host (with all hosts below it) and beginning of the path.
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to take each page, by the rule that fits its URL or else by its host's links."""
+    return url_filter.judge_urls(table(spark, root, "pages"), URL_RULES)
