@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_bpe, decontamination, line_dedup, simhash, toxicity, url_filter
+from marketlens.llm import byte_bpe, decontamination, line_dedup, simhash, topk, toxicity, url_filter
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -82,3 +82,8 @@ URL_RULES = [
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether to take each page, by the rule that fits its URL or else by its host's links."""
     return url_filter.judge_urls(table(spark, root, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors with the highest inner product to every twentieth one, in exact integer arithmetic."""
+    return topk.top_matches(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
