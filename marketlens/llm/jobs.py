@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_bpe, decontamination, line_dedup, simhash, topk, toxicity, url_filter
+from marketlens.llm import byte_bpe, chat_format, decontamination, line_dedup, sharding, simhash, topk, toxicity, url_filter
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -87,3 +87,13 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 vectors with the highest inner product to every twentieth one, in exact integer arithmetic."""
     return topk.top_matches(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def training_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation that isn't the beginning of another one, as marked-up text."""
+    return chat_format.render_conversations(table(spark, root, "conversations"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard of every document, with at most 64 MB of text each."""
+    return sharding.assign_shards(table(spark, root, "documents").select("doc_id", "text"), max_bytes=64 * 2**20).drop("text")
