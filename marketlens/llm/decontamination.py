@@ -11,7 +11,8 @@ walks make it unlikely to miss one. Candidates are settled by their exact
 edit distance.
 
 Before any walk, windows are set aside that hold too many words which occur
-in no item at all: each such word is an edit, so these can't qualify.
+in no item at all: each such word is an edit, so these can't qualify. Nor
+need a window begin with such a word, as the next one does no worse.
 """
 
 from __future__ import annotations
@@ -79,7 +80,7 @@ class Items:
         ``known`` counts the words before each place that occur in items.
         """
         inside = known[self.shortest :] - known[: -self.shortest]
-        starts = np.flatnonzero(inside >= self.shortest - self.edits.max())
+        starts = np.flatnonzero((inside >= self.shortest - self.edits.max()) & (text[: len(inside)] > 0))
         pairs, coded = [np.zeros((0, 2), np.int64)], self.codes[text]
         for walk, (table, order) in zip(self.walks, self.tables):
             keys = self._keys(coded, starts, walk)
