@@ -12,18 +12,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.values import nan_to_null
 from marketlens.schemas import PRODUCT_MEASURES
+from marketlens.session import materialize
 
 # Fill values for missing review text and product category.
 NO_TITLE = "None"
 NO_COMMENT = "No Comment"
 OTHER_CATEGORY = "otros"
+# Dates of the stages that an order may not have reached.
+STAGE_DATES = ("order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date")
 
 
 def clean_reviews(reviews: DataFrame) -> DataFrame:
@@ -90,144 +92,54 @@ def clean_products(
     return fill_with_medians(filled, list(measures), exact=exact, accuracy=accuracy)
 
 
-def _order_key(order_by: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c) for c in order_by])
-
-
-# Bits of the order code taken by the tie-break column's first three bytes.
-_PREFIX_BITS = 24
-
-
-def _seconds(ts: str) -> Column:
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts))
-
-
-def order_code(order_by: Sequence[str], origin: int = 0) -> Column:
-    """A long that never decreases along the (timestamp, string tie-break) order.
-
-    Whole seconds since ``origin`` (seconds since 1970) of the first column,
-    shifted left, plus the first three UTF-8 bytes of the second column
-    (Spark compares strings by their bytes). Rows sharing a second are
-    thereby spread by their ids, so even a single hot second splits into
-    many ranges. Rows sharing both the second and the first three id bytes
-    cannot be split; with random hex ids that is 1/4096 of a second's rows.
-    Counting from the data's first second keeps the code below 2**53, exact
-    as a double, for spans up to about 17 years.
-    """
-    code = (_seconds(order_by[0]) - F.lit(origin)) * F.lit(1 << _PREFIX_BITS)
-    if len(order_by) > 1:
-        head = F.rpad(F.substring(F.hex(F.col(order_by[1]).cast("string")), 1, 6), 6, "0")
-        code = code + F.coalesce(F.conv(head, 16, 10).cast("long"), F.lit(0))
-    return F.coalesce(code, F.lit(-(1 << 62)))
-
-
-@dataclass(frozen=True)
-class OrderRanges:
-    """Cut points of the order code (empty: one range) and the code's origin second."""
-
-    origin: int
-    cuts: tuple[float, ...]
-
-
-def bucket_cuts(df: DataFrame, order_by: Sequence[str], rows_per_bucket: int, max_buckets: int) -> OrderRanges:
-    """Cut points of :func:`order_code` splitting ``df`` into ranges of about ``rows_per_bucket`` rows.
-
-    One job finds the row count and the first second; for more than one
-    range, one approximate-quantile pass finds at most ``max_buckets - 1``
-    cuts.
-    """
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(_seconds(order_by[0])).alias("first")).first()
-    rows, origin = stats["n"], stats["first"] or 0
-    wanted = max(1, min(max_buckets, -(-rows // rows_per_bucket)))
-    if wanted == 1:
-        return OrderRanges(origin, ())
-    coded = df.select(order_code(order_by, origin).cast("double").alias("__code"))
-    probabilities = [i / wanted for i in range(1, wanted)]
-    return OrderRanges(origin, tuple(sorted(set(coded.approxQuantile("__code", probabilities, 1.0 / (4 * wanted))))))
-
-
-def order_buckets(df: DataFrame, order_by: Sequence[str], rows_per_bucket: int, max_buckets: int) -> DataFrame:
-    """``df`` with ``__bucket``: contiguous, order-preserving ranges of about ``rows_per_bucket`` rows.
-
-    Boundaries are approximate quantiles of :func:`order_code`; a row's
-    bucket is found by binary search over them (``Bucketizer``). The number
-    of buckets is at most ``max_buckets`` whatever the data, so the table of
-    per-bucket values is small by construction.
-    """
-    return _bucketize(df, order_by, bucket_cuts(df, order_by, rows_per_bucket, max_buckets))
-
-
-def _bucketize(df: DataFrame, order_by: Sequence[str], ranges: OrderRanges) -> DataFrame:
-    from pyspark.ml.feature import Bucketizer
-
-    coded = df.withColumn("__code", order_code(order_by, ranges.origin).cast("double"))
-    if not ranges.cuts:
-        return coded.withColumn("__bucket", F.lit(0))
-    splits = [float("-inf"), *ranges.cuts, float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="__code", outputCol="__bucket_index").transform(coded)
-    return bucketed.withColumn("__bucket", F.col("__bucket_index").cast("int")).drop("__bucket_index")
-
-
 def forward_fill(
-    df: DataFrame,
-    order_by: Sequence[str],
-    columns: Sequence[str] | None = None,
-    rows_per_bucket: int = 1_000_000,
-    max_buckets: int = 10_000,
+    df: DataFrame, order_by: Sequence[str], columns: Sequence[str] | None = None, ranges: int | None = None
 ) -> DataFrame:
     """Fill each NULL with the nearest earlier non-null value in the same column.
 
-    ``order_by`` must give a total order: a timestamp, then (optionally) a
-    string tie-break. Leading NULLs stay NULL and non-null values never
-    change. ``columns`` defaults to every column not in ``order_by``.
-
-    A plain ``last(ignorenulls)`` over an unpartitioned window would send
-    the whole table through one task. Instead rows are cut into contiguous
-    ranges of the order, balanced by row count (:func:`order_buckets`), so
-    a hot timestamp is split rather than landing in one task:
-
-    1. within each bucket, a window partitioned by bucket fills from above;
-    2. each bucket's last non-null value per column is found with
-       ``max_by`` (a partial aggregate, one row per bucket);
-    3. those values are carried across buckets by a window over the bucket
-       table (at most ``max_buckets`` rows), ending one bucket before;
-    4. the carries are broadcast, which their bound allows, and fill what
-       step 1 left.
-
-    Finding the bucket boundaries runs two small jobs (a count and a
-    quantile sketch) when the plan is built. Input of at most
-    ``rows_per_bucket`` rows is one range, filled by a single ordered window.
+    ``order_by`` must give a total order, such as a timestamp and an id.
+    Leading NULLs stay NULL and non-null values never change. ``columns``
+    defaults to every column not in ``order_by``.
+
+    A plain ``last(ignorenulls)`` over an unpartitioned window would send the
+    whole table through one task. Instead rows are dealt into ``ranges``
+    contiguous ranges of the whole order key (as many as there are shuffle
+    partitions by default), so a hot timestamp is split too. They are written
+    once with the number of their range, since sampled range bounds may
+    differ if they are worked out again:
+
+    1. within each range, a window fills from above;
+    2. each range's last non-null value per column is found with ``max_by``;
+    3. a window over those, one row per range, carries them to later ranges,
+       where they fill what step 1 left.
     """
-    order_by = list(order_by)
-    if columns is None:
-        columns = [c for c in df.columns if c not in order_by]
-    columns = list(columns)
+    columns = [c for c in df.columns if c not in order_by] if columns is None else list(columns)
     if not columns:
         return df
-    ranges = bucket_cuts(df, order_by, rows_per_bucket, max_buckets)
-    if not ranges.cuts:
-        # At most rows_per_bucket rows: one ordered window covers them.
-        whole = Window.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-        return df.withColumns({c: F.last(c, ignorenulls=True).over(whole) for c in columns})
-    keyed = _bucketize(df, order_by, ranges)
-
-    within = Window.partitionBy("__bucket").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    filled = keyed.withColumns({c: F.last(c, ignorenulls=True).over(within) for c in columns})
-
-    key = _order_key(order_by)
-    lasts = keyed.groupBy("__bucket").agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), key)).alias(f"__last_{c}") for c in columns]
+    spark = df.sparkSession
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.repartitionByRange(ranges, *order_by).withColumn("__range", F.spark_partition_id())
+    rows = materialize(spark, dealt, "ordered_rows")
+
+    within = Window.partitionBy("__range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    filled = rows.withColumns({c: F.last(c, ignorenulls=True).over(within) for c in columns})
+
+    key = F.struct(*order_by)
+    lasts = rows.groupBy("__range").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), key)).alias(f"__last_{c}") for c in columns]
     )
-    before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     carries = lasts.select(
-        "__bucket", *[F.last(f"__last_{c}", ignorenulls=True).over(before).alias(f"__carry_{c}") for c in columns]
+        "__range", *[F.last(f"__last_{c}", ignorenulls=True).over(before).alias(f"__carry_{c}") for c in columns]
     )
-    out = filled.join(F.broadcast(carries), "__bucket", "left")
-    return out.select(
-        *[F.coalesce(F.col(c), F.col(f"__carry_{c}")).alias(c) if c in columns else F.col(c) for c in df.columns]
+    return filled.join(carries, "__range").select(
+        *[F.coalesce(c, f"__carry_{c}").alias(c) if c in columns else F.col(c) for c in df.columns]
     )
 
 
 def forward_fill_orders(orders: DataFrame) -> DataFrame:
-    """Orders filled from above in (purchase timestamp, order id) order."""
-    return forward_fill(orders, ["order_purchase_timestamp", "order_id"])
+    """Orders with missing stage dates filled from above in (purchase timestamp, order id) order.
+
+    The other columns of an order are never null.
+    """
+    return forward_fill(orders, ["order_purchase_timestamp", "order_id"], STAGE_DATES)

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.cleaning import clean_products, clean_reviews, forward_fill_orders
+from marketlens.operators.cleaning import STAGE_DATES, clean_products, clean_reviews, forward_fill_orders
 from marketlens.schemas import PRODUCT_MEASURES
 from marketlens.sources.tables import MarketTables
 
@@ -84,7 +84,7 @@ def join_order_level(orders: DataFrame, items_full: DataFrame, reviews: DataFram
         .join(reviews, "order_id")
         .join(payments, "order_id", "left")
     )
-    return fact.select(*FACT_COLUMNS)
+    return fact.select(*[c for c in FACT_COLUMNS if c in fact.columns])
 
 
 def join_sales_fact(
@@ -102,10 +102,14 @@ def join_sales_fact(
     return join_order_level(orders, items_full, reviews, payments)
 
 
-def build_sales_fact(tables: MarketTables, keep_untranslated: bool = False) -> DataFrame:
-    """Clean orders (forward fill), products and reviews, then join the fact."""
+def build_sales_fact(tables: MarketTables, keep_untranslated: bool = False, stage_dates: bool = True) -> DataFrame:
+    """Clean orders (forward fill), products and reviews, then join the fact.
+
+    ``stage_dates=False`` leaves out the three dates that the forward fill
+    fills, and with them its work, for reports that don't read them.
+    """
     return join_sales_fact(
-        forward_fill_orders(tables.orders),
+        forward_fill_orders(tables.orders) if stage_dates else tables.orders.drop(*STAGE_DATES),
         tables.items,
         tables.sellers,
         clean_products(tables.products),

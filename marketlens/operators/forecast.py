@@ -2,9 +2,15 @@
 
 The model family is the one of Taylor and Letham, "Forecasting at Scale"
 (The American Statistician 72(1), 2018): ``y(t) = g(t) + s_week(t) +
-s_year(t) + noise``, where ``g`` is linear with slope changes at evenly
-spaced changepoints in the first 80% of the history, and the seasonal
-terms are Fourier series of order 3 (period 7 days) and 10 (365.25 days).
+s_year(t) + noise``, where ``g`` is linear with slope changes at
+changepoints in the first 80% of the history, and the seasonal terms are
+Fourier series of order 3 (period 7 days) and 10 (365.25 days).
+
+A few stray dates far behind the others must not bend the forecast, so the
+history is measured by what was counted rather than by the calendar
+(:func:`history_ranges`): its body ends where 98% of the total is reached,
+changepoints are spread over the total, and days count by how busy their
+surroundings are. After the body the trend goes on at its mean slope.
 
 How the work is split:
 
@@ -39,7 +45,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
 from pyspark.sql import types as T
@@ -97,7 +103,12 @@ class ModelSpec:
 
 ADDITIVE_MODEL = ModelSpec()
 # Linear trend plus Fourier seasonality, no changepoints, ordinary least squares.
-SEASONAL_OLS = ModelSpec(n_changepoints=0, scaled_time=False, penalised=False)
+SEASONAL_OLS = ModelSpec(n_changepoints=0, weekly_min_days=0, scaled_time=False, penalised=False)
+# Share of a series' total at which its body ends.
+BODY = 0.98
+# Days before and after a date that tell how busy its surroundings are, and the share
+# of the usual level at which a date has a quarter of the full weight.
+NEAR, QUIET = 14, 0.3
 
 
 def _z(interval_width: float) -> float:
@@ -130,6 +141,34 @@ def series_range(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return series.groupBy(*keys).agg(F.min("ds").alias("ds_start"), F.max("ds").alias("ds_end"))
 
 
+def history_ranges(series: DataFrame, spec: ModelSpec, keys: Sequence[str] = ()) -> DataFrame:
+    """:func:`series_range` with ``ds_body``, where the body of the series ends, and ``knots``, its changepoints.
+
+    Both are quantiles of the total count; knots are in days from the start.
+    """
+    day, total = F.datediff("ds", F.lit(EPOCH).cast("date")), F.col("y").cast("long")
+    shares = [spec.changepoint_range * j / spec.n_changepoints for j in range(1, spec.n_changepoints + 1)]
+    found = series.groupBy(*keys).agg(
+        F.min("ds").alias("ds_start"),
+        F.max("ds").alias("ds_end"),
+        F.percentile(day, [*shares, BODY], total).alias("__at"),
+    )
+    body = F.date_add(F.lit(EPOCH).cast("date"), F.ceil(F.element_at("__at", -1)).cast("int"))
+    first = F.datediff("ds_start", F.lit(EPOCH).cast("date"))
+    knots = F.transform(F.slice("__at", 1, len(shares)), lambda at: at - first)
+    return found.select(*keys, "ds_start", "ds_end", F.coalesce(body, "ds_end").alias("ds_body"), knots.alias("knots"))
+
+
+def with_weights(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Adds ``w``: near 1 for days in the midst of others with counts, near 0 for stray ones."""
+    day = F.datediff("ds", F.lit(EPOCH).cast("date"))
+    whole = Window.partitionBy(*(keys or [F.lit(0)]))
+    before, after = (F.avg("y").over(whole.orderBy(day).rangeBetween(*days)) for days in ((-NEAR, 0), (0, NEAR)))
+    near = F.least(before, after)
+    usual = F.sum(F.col("y") * F.col("y")).over(whole) / F.sum("y").over(whole)
+    return series.withColumn("w", F.coalesce(F.pow(near / (near + QUIET * usual), 2), F.lit(1.0)))
+
+
 def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     if keys:
         return left.join(right, list(keys))
@@ -158,17 +197,25 @@ def future_calendar(dates: DataFrame, horizon: int = 900, keys: Sequence[str] =
 # ------------------------------------------------------------------ design
 
 
+def _end(spec: ModelSpec) -> str:
+    """The column with the last date that the trend is fitted to."""
+    return "ds_body" if spec.n_changepoints else "ds_end"
+
+
 def _features(spec: ModelSpec) -> list[Column]:
-    span = F.datediff("ds_end", "ds_start")
+    span = F.datediff(_end(spec), "ds_start")
+    unit = F.greatest(span, F.lit(1)).cast("double")
     days_in = F.datediff("ds", "ds_start").cast("double")
-    t = days_in / F.greatest(span, F.lit(1)).cast("double") if spec.scaled_time else days_in
+    t = days_in / unit if spec.scaled_time else days_in
     d = F.datediff(F.col("ds"), F.lit(EPOCH).cast("date")).cast("double")
     weekly_on = F.when(span >= spec.weekly_min_days, 1.0).otherwise(0.0)
     yearly_on = F.when(span >= spec.yearly_min_days, 1.0).otherwise(0.0)
     cols = [F.lit(1.0), t]
-    for j in range(1, spec.n_changepoints + 1):
-        s = spec.changepoint_range * j / spec.n_changepoints
-        cols.append(F.greatest(t - F.lit(s), F.lit(0.0)))
+    for j in range(spec.n_changepoints):
+        # A slope change that leaves both ends of the body where they are.
+        knot = F.coalesce(F.get("knots", F.lit(j)) / unit, F.lit(1.0))
+        left = F.lit(1.0) - knot
+        cols.append(F.least(F.greatest(t - knot, F.lit(0.0)), left) - left * F.least(t, F.lit(1.0)))
     for period, order, on in ((7.0, spec.weekly_order, weekly_on), (365.25, spec.yearly_order, yearly_on)):
         for k in range(1, order + 1):
             angle = F.lit(2.0 * math.pi * k / period) * d
@@ -281,8 +328,8 @@ def predict(designed: DataFrame, model: DataFrame, spec: ModelSpec, keys: Sequen
     joined = _join_keys(designed, model, keys)
     nt, nw, ny = len(spec.trend_names), len(spec.weekly_names), len(spec.yearly_names)
     x, b = F.col("x"), F.col("coefficients")
-    span = F.greatest(F.datediff("ds_end", "ds_start"), F.lit(1)).cast("double")
-    ahead = F.greatest(F.datediff("ds", "ds_end").cast("double") / span, F.lit(0.0))
+    span = F.greatest(F.datediff(_end(spec), "ds_start"), F.lit(1)).cast("double")
+    ahead = F.greatest(F.datediff("ds", _end(spec)).cast("double") / span, F.lit(0.0))
     trend_var = F.lit(2.0 * spec.n_changepoints / 3.0) * F.pow(F.col("changepoint_scale"), 2) * F.pow(ahead, 3)
     half = F.lit(_z(spec.interval_width)) * F.sqrt(F.pow(F.col("sigma"), 2) + trend_var)
     out = joined.withColumns(

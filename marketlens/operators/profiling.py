@@ -75,9 +75,9 @@ def duplicate_profile(name: str, df: DataFrame) -> DataFrame:
     )
 
 
-def _tagged_keys(df: DataFrame, relation: int, column: str) -> DataFrame:
-    """Non-null values of ``column`` as strings, tagged with a relation number."""
-    keys = df.select(F.lit(relation).alias("__rel"), F.col(column).cast("string").alias("__k"))
+def _tagged_keys(df: DataFrame, parent: int, column: str) -> DataFrame:
+    """Non-null values of ``column`` as strings, tagged with the number of a parent column."""
+    keys = df.select(F.lit(parent).alias("__parent"), F.col(column).cast("string").alias("__k"))
     return keys.where(F.col("__k").isNotNull())
 
 
@@ -100,16 +100,23 @@ RELATIONS = (
 def referential_checks(tables: Mapping[str, DataFrame], relations=RELATIONS) -> DataFrame:
     """Child rows with a non-null key and orphan rows, for every relation, in one pass.
 
-    Child keys of all relations are tagged with their relation and counted
-    per (relation, key) in one partial aggregate, so a key held by a third
-    of a table becomes a single row; parent keys are de-duplicated per
-    relation; one join then marks the orphans. Relations without child rows
-    still get a row, from the small literal list of relations.
+    Keys are tagged with the parent column that they refer to. Child keys are
+    counted per relation and key in one partial aggregate, so a key held by a
+    third of a table becomes a single row; each parent column is shuffled
+    once, whatever the number of relations to it. One join then marks the
+    orphans. Relations without child rows still get a row, from the small
+    literal list of relations.
     """
-    children = _union([_tagged_keys(tables[c], i, cc) for i, (c, cc, _, _) in enumerate(relations)])
-    parents = _union([_tagged_keys(tables[p], i, pc) for i, (_, _, p, pc) in enumerate(relations)]).distinct()
-    counts = children.groupBy("__rel", "__k").agg(F.count(F.lit(1)).alias("__n"))
-    joined = counts.join(parents.withColumn("__found", F.lit(True)), ["__rel", "__k"], "left")
+    parent_columns = list(dict.fromkeys((p, pc) for _, _, p, pc in relations))
+    children = _union(
+        [
+            _tagged_keys(tables[c], parent_columns.index((p, pc)), cc).withColumn("__rel", F.lit(i))
+            for i, (c, cc, p, pc) in enumerate(relations)
+        ]
+    )
+    parents = _union([_tagged_keys(tables[p], i, pc) for i, (p, pc) in enumerate(parent_columns)]).distinct()
+    counts = children.groupBy("__parent", "__k", "__rel").agg(F.count(F.lit(1)).alias("__n"))
+    joined = counts.join(parents.withColumn("__found", F.lit(True)), ["__parent", "__k"], "left")
     per_relation = joined.groupBy("__rel").agg(
         F.sum("__n").alias("child_rows"),
         F.sum(F.when(F.col("__found").isNull(), F.col("__n")).otherwise(0)).alias("orphan_rows"),
@@ -143,7 +150,7 @@ def rule_checks(df: DataFrame) -> dict[str, Column]:
     zips = [c for c in df.columns if c.endswith("zip_code_prefix")]
     if zips:
         rules["bad_zip"] = reduce(
-            lambda a, b: a | b, [F.coalesce(~F.col(c).rlike("^[0-9]{5}$"), F.lit(True)) for c in zips]
+            lambda a, b: a | b, [F.coalesce(~F.col(c).rlike(r"^[0-9]{5}\z"), F.lit(True)) for c in zips]
         )
     if "review_score" in df.columns:
         s = nan_to_null("review_score")

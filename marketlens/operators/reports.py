@@ -154,14 +154,6 @@ def pivot_years(monthly: DataFrame, years: list[int]) -> DataFrame:
     return wide.select("month", "month_name", *[F.col(str(y)).alias(f"y{y}") for y in years])
 
 
-def monthly_sales_wide(fact: DataFrame, after_year: int = 2016) -> DataFrame:
-    """:func:`monthly_sales` pivoted by year; the year list is read from the
-    (tiny) monthly result before pivoting."""
-    monthly = monthly_sales(fact, after_year)
-    years = sorted(r["year"] for r in monthly.select("year").distinct().collect())
-    return pivot_years(monthly, years)
-
-
 def sales_by_weekday(fact: DataFrame) -> DataFrame:
     ts = F.col("order_purchase_timestamp")
     return (
@@ -361,7 +353,7 @@ def category_revenue_share(items: DataFrame, orders: DataFrame, products: DataFr
         F.sum("price").alias("revenue"), F.count(F.lit(1)).alias("items")
     )
     month_total = F.sum("revenue").over(Window.partitionBy("year", "month"))
-    return per.select("year", "month", "category", "items", "revenue", (F.col("revenue") / month_total).alias("share"))
+    return per.select("year", "month", "category", "items", "revenue", F.try_divide("revenue", month_total).alias("share"))
 
 
 def review_response_time(reviews: DataFrame) -> DataFrame:
@@ -443,5 +435,5 @@ def freight_ratio_by_state(items: DataFrame, orders: DataFrame, customers: DataF
             F.sum("price").alias("revenue"),
             F.sum("freight_value").alias("freight"),
         )
-        .withColumn("freight_ratio", F.col("freight") / F.col("revenue"))
+        .withColumn("freight_ratio", F.try_divide("freight", "revenue"))
     )

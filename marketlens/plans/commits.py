@@ -43,7 +43,9 @@ def _markers(spark: SparkSession, log: str):
             .orderBy("committed_at")
             .collect()
         )
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
 
 
@@ -68,3 +70,15 @@ def commit(spark: SparkSession, log: str, batch: str, detail: str = "", location
     stamp = datetime.now(timezone.utc).isoformat()
     marker = spark.createDataFrame([(batch, detail, location, stamp)], _MARKER).coalesce(1)
     marker.write.mode("errorifexists").parquet(attempt_path(f"{log}/{batch}"))
+
+
+def commit_all(spark: SparkSession, log: str, details: dict[str, str], location: str) -> None:
+    """Record several batches, written together to ``location``, in one marker file: all of them or none."""
+    stamp = datetime.now(timezone.utc).isoformat()
+    rows = [(batch, detail, location, stamp) for batch, detail in details.items()]
+    spark.createDataFrame(rows, _MARKER).coalesce(1).write.mode("errorifexists").parquet(attempt_path(f"{log}/together"))
+
+
+def commits(spark: SparkSession, log: str) -> list:
+    """Every marker (batch, detail, location, committed_at), oldest first."""
+    return _markers(spark, log)

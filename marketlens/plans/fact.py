@@ -17,10 +17,15 @@ from marketlens.sources.tables import load_tables
 
 
 def sales_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The lazy sales fact over the tables under ``root``."""
+    """The sales fact over the tables under ``root``."""
     return build_sales_fact(load_tables(spark, root))
 
 
+def report_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The sales fact without the dates of approval and delivery, which most reports don't read: a lazy plan."""
+    return build_sales_fact(load_tables(spark, root), stage_dates=False)
+
+
 def sales_fact_build(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Build the fact and write it to ``target`` (a new run folder by default); return the table."""
     path = target or f"{new_run_dir(spark, 'sales_fact')}/sales_fact"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import forecast as M
-from marketlens.plans.fact import sales_fact
+from marketlens.plans.fact import report_fact
 from marketlens.session import materialize
 from marketlens.sources.tables import load_tables
 
@@ -81,8 +81,8 @@ def seasonal_fit_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fitted(series: DataFrame, keys=()):
-    ranges = M.series_range(series, keys)
-    model = M.fit(M.design(series, ranges, M.ADDITIVE_MODEL, keys), M.ADDITIVE_MODEL, keys)
+    ranges = M.history_ranges(series, M.ADDITIVE_MODEL, keys)
+    model = M.fit(M.design(M.with_weights(series, keys), ranges, M.ADDITIVE_MODEL, keys), M.ADDITIVE_MODEL, keys)
     return ranges, model
 
 
@@ -92,7 +92,7 @@ def forecast_fit(spark: SparkSession, root: str) -> DataFrame:
     ranges, model = _fitted(series)
     names = F.array(*[F.lit(n) for n in M.ADDITIVE_MODEL.names])
     return model.crossJoin(ranges).select(
-        "ds_start", "ds_end", "n_days", "sigma", "changepoint_scale", "y_scale",
+        "ds_start", "ds_end", "ds_body", "n_days", "sigma", "changepoint_scale", "y_scale",
         names.alias("terms"), "coefficients",
     )
 
@@ -131,13 +131,34 @@ def forecast_by_category(spark: SparkSession, root: str, horizon: int = HORIZON)
     the sales fact behind it is built once although fit, calendar and
     prediction all read the series.
     """
-    series = materialize(spark, category_series(sales_fact(spark, root)), "category_series")
+    series = materialize(spark, category_series(report_fact(spark, root)), "category_series")
     calendar = M.future_calendar(series.select("category", "ds"), horizon, ["category"])
     return _forecast(series, calendar, ["category"]).select(
         "category", "ds", "history", "y", "yhat", "yhat_lower", "yhat_upper", "trend", "weekly", "yearly"
     )
 
 
+def forecast_backtest(spark: SparkSession, root: str, quarters: int = 4, days: int = 90) -> DataFrame:
+    """What the forecast would have said before each of the last quarters, beside the items that came.
+
+    Cut-offs lie 90, 180, ... days before the last purchase. Each model sees
+    only the days up to its cut-off; the fits run side by side.
+    """
+    series = _written_series(spark, root)
+    last = load_tables(spark, root).orders.agg(F.to_date(F.max("order_purchase_timestamp")).alias("last"))
+    back = F.explode(F.sequence(F.lit(days), F.lit(quarters * days), F.lit(days)))
+    cutoffs = last.select("last", back.alias("back")).select(F.date_sub("last", F.col("back")).alias("cutoff"))
+    known = series.crossJoin(F.broadcast(cutoffs)).where("ds <= cutoff").select("cutoff", "ds", "y")
+    known = materialize(spark, known, "known_series")
+    ahead = F.explode(F.sequence(F.date_add("cutoff", 1), F.date_add("cutoff", days)))
+    calendar = known.select("cutoff").distinct().select("cutoff", ahead.alias("ds"))
+    ranges, model = _fitted(known, ["cutoff"])
+    designed = M.design(calendar, ranges, M.ADDITIVE_MODEL, ["cutoff"])
+    predicted = M.predict(designed, model, M.ADDITIVE_MODEL, ["cutoff"])
+    items = F.coalesce(F.col("y"), F.lit(0.0)).cast("long").alias("items")
+    return predicted.join(series, "ds", "left").select("cutoff", "ds", items, "yhat")
+
+
 FORECAST_SERIES_SQL = (
     "WITH d AS (SELECT CAST(shipping_limit_date AS DATE) AS ds, count(*) AS n FROM order_items "
     "WHERE shipping_limit_date IS NOT NULL GROUP BY 1), "

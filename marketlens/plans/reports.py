@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import reports as R
-from marketlens.plans.fact import CLEAN_REVIEWS_SQL, over_fact, sales_fact
+from marketlens.plans.fact import CLEAN_REVIEWS_SQL, over_fact, report_fact, sales_fact
 from marketlens.session import materialize
 from marketlens.sources.tables import load_tables
 
@@ -20,51 +20,51 @@ from marketlens.sources.tables import load_tables
 
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
     """The ten English categories with the most fact rows."""
-    return R.top_categories(sales_fact(spark, root))
+    return R.top_categories(report_fact(spark, root))
 
 
 def sales_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return R.sales_by_category(sales_fact(spark, root))
+    return R.sales_by_category(report_fact(spark, root))
 
 
 def first_20_categories(spark: SparkSession, root: str) -> DataFrame:
-    return R.first_categories(sales_fact(spark, root), 20)
+    return R.first_categories(report_fact(spark, root), 20)
 
 
 def orders_per_customer(spark: SparkSession, root: str) -> DataFrame:
-    return R.orders_per_customer(sales_fact(spark, root))
+    return R.orders_per_customer(report_fact(spark, root))
 
 
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
-    return R.top_customers(sales_fact(spark, root))
+    return R.top_customers(report_fact(spark, root))
 
 
 def status_counts(spark: SparkSession, root: str) -> DataFrame:
-    return R.status_counts(sales_fact(spark, root))
+    return R.status_counts(report_fact(spark, root))
 
 
 def satisfaction_shares(spark: SparkSession, root: str) -> DataFrame:
-    return R.satisfaction_shares(sales_fact(spark, root))
+    return R.satisfaction_shares(report_fact(spark, root))
 
 
 def avg_score_by_customer(spark: SparkSession, root: str) -> DataFrame:
-    return R.avg_score_by_customer(sales_fact(spark, root))
+    return R.avg_score_by_customer(report_fact(spark, root))
 
 
 def avg_score_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return R.avg_score_by_category(sales_fact(spark, root))
+    return R.avg_score_by_category(report_fact(spark, root))
 
 
 def top_rated_categories(spark: SparkSession, root: str) -> DataFrame:
-    return R.top_rated_categories(sales_fact(spark, root))
+    return R.top_rated_categories(report_fact(spark, root))
 
 
 def items_by_seller(spark: SparkSession, root: str) -> DataFrame:
-    return R.items_by_seller(sales_fact(spark, root))
+    return R.items_by_seller(report_fact(spark, root))
 
 
 def top_sellers(spark: SparkSession, root: str) -> DataFrame:
-    return R.top_sellers(sales_fact(spark, root))
+    return R.top_sellers(report_fact(spark, root))
 
 
 def delivery_time(spark: SparkSession, root: str) -> DataFrame:
@@ -72,19 +72,19 @@ def delivery_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    return R.monthly_sales(sales_fact(spark, root))
+    return R.monthly_sales(report_fact(spark, root))
 
 
 def monthly_sales_wide(spark: SparkSession, root: str) -> DataFrame:
     """Monthly sales pivoted by year; the monthly table is written once, so the
     fact is built once for both the year list and the pivot."""
-    monthly = materialize(spark, R.monthly_sales(sales_fact(spark, root)), "monthly_sales")
+    monthly = materialize(spark, R.monthly_sales(report_fact(spark, root)), "monthly_sales")
     years = sorted(r["year"] for r in monthly.select("year").distinct().collect())
     return R.pivot_years(monthly, years)
 
 
 def sales_by_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return R.sales_by_weekday(sales_fact(spark, root))
+    return R.sales_by_weekday(report_fact(spark, root))
 
 
 # ----------------------------------------------------------------- table-based

@@ -43,6 +43,11 @@ def _month(ts: str = "order_purchase_timestamp"):
     return F.coalesce(F.date_format(ts, "yyyy-MM"), F.lit(NO_MONTH))
 
 
+def _write_by_month(df: DataFrame, path: str) -> None:
+    """One folder per month, in few files: rows of a month are brought together, large months split."""
+    df.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(path)
+
+
 def stage_inputs(spark: SparkSession, root: str, target: str) -> str:
     """Clean the inputs once, partitioned by purchase month; return the stage folder."""
     done = committed_locations(spark, f"{target}/_stage_commits")
@@ -51,11 +56,11 @@ def stage_inputs(spark: SparkSession, root: str, target: str) -> str:
     stage = attempt_path(f"{target}/_stage")
     t = load_tables(spark, root)
     orders = forward_fill_orders(t.orders).withColumn(MONTH, _month())
-    orders.write.partitionBy(MONTH).parquet(f"{stage}/orders")
-    months = spark.read.parquet(f"{stage}/orders").select("order_id", MONTH).distinct()
+    _write_by_month(orders, f"{stage}/orders")
+    months = spark.read.parquet(f"{stage}/orders").select("order_id", MONTH)
     items_full = enrich_items(t.items, t.sellers, clean_products(t.products), t.translation)
     for name, df in (("items", items_full), ("reviews", clean_reviews(t.reviews)), ("payments", t.payments)):
-        df.join(months, "order_id").write.partitionBy(MONTH).parquet(f"{stage}/{name}")
+        _write_by_month(df.join(months, "order_id"), f"{stage}/{name}")
     commit(spark, f"{target}/_stage_commits", "stage", location=stage)
     return stage
 
@@ -109,5 +114,6 @@ def committed_fact(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(*folders).select(*FACT_COLUMNS)
 
 
-def sales_fact_restart(spark: SparkSession, root: str) -> DataFrame:
-    return build_fact_by_month(spark, root, new_run_dir(spark, "sales_fact_restart"))
+def sales_fact_restart(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Build the fact in ``target`` (a new folder by default), going on where an earlier run stopped."""
+    return build_fact_by_month(spark, root, target or new_run_dir(spark, "sales_fact_restart"))

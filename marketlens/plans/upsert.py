@@ -1,27 +1,24 @@
 """Keep the latest version of each review while review exports arrive in batches.
 
-The target holds one row per (review_id, order_id): the version with the
+The table holds one row per (review_id, order_id): the version with the
 latest ``review_answer_timestamp``, then the later ``review_creation_date``,
 then (only to make ties deterministic) the larger remaining values. That
 choice is a maximum over a total order of the rows, so merging is
-associative, commutative and idempotent: the target does not depend on
-how rows are split into batches, on batch order, or on a batch being
-applied twice.
-
-Layout under ``target``: ``versions/<n>/attempt-*`` hold full versions of
-the table, ``_commits`` the commit log (one marker per version, naming its
-folder and listing the batch ids it contains). A version becomes current
-only once its marker exists, so a run that stops half way leaves the
-previous version current; the next run writes that version again into a
-new folder. Nothing is overwritten or deleted. Batches already in the log
-are skipped.
-
-Pending batches are merged together (by default all of them, or up to
-``max_rows_per_merge`` source rows per version): because the merge is a
-maximum, that equals applying them one at a time in order. Each version
-rewrites the target (one shuffle by key of target plus new rows), so
-grouping pending batches keeps a backlog of many days from costing one
-full rewrite per day; a daily run finds one pending day and merges it.
+associative, commutative and idempotent: the table does not depend on how
+rows are split into batches, on batch order, or on a batch being applied
+twice.
+
+A batch holds the reviews created on one day. Applying it appends its rows
+to the target; the table is the latest version per key over all batches.
+So a daily run writes that day's rows only, however large the table is.
+
+Layout under ``target``: ``batches/attempt-*`` hold the rows of the days that
+were pending in one run, ``_commits`` one entry per day with the number of
+its rows and a sum over their hashes. A day whose rows differ from its entry
+(late reviews, say) is applied again. Now and then the batches are folded:
+the table is written to ``folded/attempt-*``, and later reads start there.
+A run that stops before its commit leaves files that nothing reads. One run
+writes to a target at a time. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -29,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.plans.commits import attempt_path, commit, committed, committed_locations
+from marketlens.plans.commits import attempt_path, commit, commit_all, commits
 from marketlens.schemas import ORDER_REVIEWS
 from marketlens.session import new_run_dir
 from marketlens.sources.tables import load_tables
@@ -43,6 +40,7 @@ VALUE_ORDER = (
     "review_comment_message",
 )
 COLUMNS = [f.name for f in ORDER_REVIEWS.fields]
+FOLD = "folded"
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
@@ -53,68 +51,64 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     )
 
 
-def _versions(spark: SparkSession, target: str) -> dict[int, list[str]]:
-    return {int(v): (d.split(",") if d else []) for v, d in committed(spark, f"{target}/_commits").items()}
+def applied_days(spark: SparkSession, target: str) -> dict[str, str]:
+    """Day -> what the log says of its rows, for every day applied so far."""
+    return {m["batch"]: m["detail"] for m in commits(spark, f"{target}/_commits") if m["batch"] != FOLD}
 
 
-def current_table(spark: SparkSession, target: str) -> DataFrame | None:
-    folders = {int(v): f for v, f in committed_locations(spark, f"{target}/_commits").items()}
+def _unfolded(spark: SparkSession, target: str) -> list[str]:
+    """The folders that make up the table: the latest fold, if any, and the batches since."""
+    folders: list[str] = []
+    for marker in commits(spark, f"{target}/_commits"):
+        if marker["batch"] == FOLD:
+            folders = [marker["location"]]
+        elif marker["location"] not in folders:
+            folders.append(marker["location"])
+    return folders
+
+
+def current_table(spark: SparkSession, target: str) -> DataFrame:
+    """The latest version of every review in any batch."""
+    folders = _unfolded(spark, target)
     if not folders:
-        return None
-    return spark.read.parquet(folders[max(folders)]).select(*COLUMNS)
+        return spark.createDataFrame([], ORDER_REVIEWS)
+    return latest_per_key(spark.read.schema(ORDER_REVIEWS).option("recursiveFileLookup", "true").parquet(*folders))
 
 
-def applied_batches(spark: SparkSession, target: str) -> set[str]:
-    return {b for ids in _versions(spark, target).values() for b in ids}
+def fold(spark: SparkSession, target: str) -> None:
+    """Write the current table in one piece, from where later reads start."""
+    folder = attempt_path(f"{target}/folded")
+    current_table(spark, target).write.parquet(folder)
+    commit(spark, f"{target}/_commits", FOLD, location=folder)
 
 
-def merge_batches(spark: SparkSession, target: str, batch_ids: list[str], rows: DataFrame) -> int:
-    """Merge ``rows`` (the rows of batches ``batch_ids``) into the target as one new version.
+def apply_daily_batches(spark: SparkSession, reviews: DataFrame, target: str, fold_after: int = 30) -> DataFrame:
+    """Apply ``reviews`` as one batch per ``review_creation_date`` day; return the table.
 
-    Returns the current version. Batches already in the log are not
-    recorded again; their rows, if present, cannot change the target.
-    """
-    versions = _versions(spark, target)
-    done = {b for ids in versions.values() for b in ids}
-    pending = sorted(set(batch_ids) - done)
-    if not pending:
-        return max(versions) if versions else 0
-    merged = rows.select(*COLUMNS)
-    current = current_table(spark, target)
-    if current is not None:
-        merged = current.unionByName(merged)
-    version = (max(versions) if versions else 0) + 1
-    folder = attempt_path(f"{target}/versions/{version}")
-    latest_per_key(merged).write.parquet(folder)
-    commit(spark, f"{target}/_commits", str(version), ",".join(pending), location=folder)
-    return version
-
-
-def apply_daily_batches(
-    spark: SparkSession, reviews: DataFrame, target: str, max_rows_per_merge: int | None = None
-) -> DataFrame:
-    """Apply ``reviews`` as one batch per ``review_creation_date`` day, in day order.
-
-    Only the per-day row counts come to the driver (one row per day).
+    Days already applied with the very same rows are left out. Only one line
+    per day comes to the driver. The table is folded once ``fold_after`` runs
+    have added batches to it.
     """
-    day = F.date_format("review_creation_date", "yyyy-MM-dd")
-    done = applied_batches(spark, target)
-    sizes = [r for r in reviews.groupBy(day.alias("day")).count().orderBy("day").collect() if r["day"] not in done]
-    group: list[str] = []
-    rows = 0
-    for i, r in enumerate(sizes):
-        group.append(r["day"])
-        rows += r["count"]
-        full = max_rows_per_merge is not None and rows >= max_rows_per_merge
-        if full or i == len(sizes) - 1:
-            merge_batches(spark, target, group, reviews.where(day.isin(group)))
-            group, rows = [], 0
-    table = current_table(spark, target)
-    return table if table is not None else spark.createDataFrame([], ORDER_REVIEWS)
-
-
-def review_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return apply_daily_batches(spark, load_tables(spark, root).reviews, new_run_dir(spark, "review_upsert"))
+    day = F.coalesce(F.date_format("review_creation_date", "yyyy-MM-dd"), F.lit("none"))
+    hashes = F.sum(F.pmod(F.xxhash64(*COLUMNS), F.lit(1 << 31)))
+    found = reviews.groupBy(day.alias("day")).agg(F.concat_ws(":", F.count(F.lit(1)), hashes).alias("rows")).collect()
+    done = applied_days(spark, target)
+    pending = {r["day"]: r["rows"] for r in sorted(found) if done.get(r["day"]) != r["rows"]}
+    if pending:
+        folder = attempt_path(f"{target}/batches")
+        rows = reviews.select(*COLUMNS, day.alias("day"))
+        if done:
+            rows = rows.where(F.col("day").isin(list(pending)))
+        rows.repartition("day").write.partitionBy("day").parquet(folder)
+        commit_all(spark, f"{target}/_commits", pending, folder)
+        if len(_unfolded(spark, target)) > fold_after:
+            fold(spark, target)
+    return current_table(spark, target)
+
+
+def review_latest_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Apply the reviews under ``root`` to the table in ``target`` (a new one by default)."""
+    return apply_daily_batches(spark, load_tables(spark, root).reviews, target or new_run_dir(spark, "review_upsert"))
 
 
 REVIEW_LATEST_UPSERT_SQL = (

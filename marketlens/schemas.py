@@ -118,12 +118,3 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
-
-# Timestamp columns of an order, in lifecycle order.
-ORDER_TIMESTAMPS = (
-    "order_purchase_timestamp",
-    "order_approved_at",
-    "order_delivered_carrier_date",
-    "order_delivered_customer_date",
-    "order_estimated_delivery_date",
-)

@@ -2,33 +2,21 @@
 
 Jobs that write tables, checkpoints or commit logs put them under the
 folder named by ``spark.checkpoint.dir``, which on a cluster is shared
-storage visible to every executor. A local session without that setting
-gets a fresh temporary folder; a cluster session without it is an error,
-because a machine-local folder would not survive the loss of an executor.
+storage visible to every executor. Where that isn't set they go to the
+session's warehouse folder, which is shared as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for job output, from ``spark.checkpoint.dir``."""
+    """The shared folder for job output: ``spark.checkpoint.dir``, or else the warehouse."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-    local = tempfile.mkdtemp(prefix="marketlens-")
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    return (configured or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

@@ -4,8 +4,8 @@ Each job streams one source table into running counts under ``target``
 (a folder that persists between runs) with its checkpoint in
 ``target/_checkpoint``; calling it again resumes where it stopped. Each
 run ends by writing the current counts as a committed snapshot table under
-``target/snapshots``. The ``(spark, root)`` forms run once into a fresh
-folder under the shared checkpoint folder and return the final table.
+``target/snapshots``. Without a target the job runs once, into a fresh
+folder under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -53,16 +53,16 @@ def stream_review_word_counts(
     return S.current_counts(spark, target, ["word"], "occurrences", schema)
 
 
-def orders_status_stream(spark: SparkSession, root: str) -> DataFrame:
-    return stream_order_status_counts(spark, root, new_run_dir(spark, "orders_status_stream"))
+def orders_status_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return stream_order_status_counts(spark, root, target or new_run_dir(spark, "orders_status_stream"))
 
 
-def daily_items_stream(spark: SparkSession, root: str) -> DataFrame:
-    return stream_daily_item_counts(spark, root, new_run_dir(spark, "daily_items_stream"))
+def daily_items_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return stream_daily_item_counts(spark, root, target or new_run_dir(spark, "daily_items_stream"))
 
 
-def review_word_count_stream(spark: SparkSession, root: str) -> DataFrame:
-    return stream_review_word_counts(spark, root, new_run_dir(spark, "review_word_count_stream"))
+def review_word_count_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return stream_review_word_counts(spark, root, target or new_run_dir(spark, "review_word_count_stream"))
 
 
 ORDERS_STATUS_STREAM_SQL = "SELECT order_status, count(*) AS orders FROM shop_orders GROUP BY 1"

@@ -28,7 +28,7 @@ def ts(text: str) -> datetime:
 # ------------------------------------------------------------------ cleaning
 
 
-def test_forward_fill_within_one_bucket(spark):
+def test_forward_fill_takes_the_last_value_above(spark):
     values = [None, "a", None, None, "b", None]
     rows = [(f"o{i}", ts(f"2018-01-01 10:0{i}:00"), v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "order_id string, t timestamp_ntz, v string")
@@ -36,13 +36,13 @@ def test_forward_fill_within_one_bucket(spark):
     assert [r["v"] for r in out] == [None, "a", "a", "a", "b", "b"]
 
 
-def test_forward_fill_carries_across_buckets_and_empty_buckets(spark):
-    # Rows a day apart land in different buckets; the third and fourth
-    # buckets hold only nulls and must take 'a' from two buckets earlier.
+def test_forward_fill_carries_across_ranges_of_nulls(spark):
+    # With as many ranges as rows, the third and fourth hold only a null and
+    # must take 'a' from an earlier one.
     values = [None, "a", None, None, "b", None]
     rows = [(f"o{i}", datetime(2018, 1, 1 + i, 12), v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "order_id string, t timestamp_ntz, v string").repartition(3)
-    out = C.forward_fill(df, ["t", "order_id"]).orderBy("t").collect()
+    out = C.forward_fill(df, ["t", "order_id"], ranges=6).orderBy("t").collect()
     assert [r["v"] for r in out] == [None, "a", "a", "a", "b", "b"]
 
 

@@ -22,13 +22,13 @@ rows_strategy = st.lists(
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=rows_strategy, partitions=st.integers(1, 5), rows_per_bucket=st.integers(1, 30))
-def test_forward_fill_equals_pandas_ffill_under_any_partitioning(spark, rows, partitions, rows_per_bucket):
+@given(rows=rows_strategy, partitions=st.integers(1, 5), ranges=st.integers(1, 12))
+def test_forward_fill_equals_pandas_ffill_under_any_partitioning(spark, rows, partitions, ranges):
     base = datetime(2018, 1, 1)
-    # Few distinct times, so many rows tie on the timestamp and the id decides.
-    data = [(f"{(7 * i) % 97:02x}o{i:03d}", base + timedelta(minutes=37 * (t % 9)), v) for i, (t, v) in enumerate(rows)]
+    # Few distinct times within one second, so many rows tie on the timestamp and the id decides.
+    data = [(f"{(7 * i) % 97:02x}o{i:03d}", base + timedelta(milliseconds=37 * (t % 9)), v) for i, (t, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "order_id string, t timestamp_ntz, v int").repartition(partitions)
-    got = forward_fill(df, ["t", "order_id"], rows_per_bucket=rows_per_bucket).toPandas().sort_values(["t", "order_id"])
+    got = forward_fill(df, ["t", "order_id"], ranges=ranges).toPandas().sort_values(["t", "order_id"])
     ref = pd.DataFrame(data, columns=["order_id", "t", "v"]).sort_values(["t", "order_id"])
     expected = ref["v"].astype("Int64").ffill()
     assert got["v"].astype("Int64").tolist() == expected.tolist()
@@ -97,26 +97,36 @@ def test_forward_fill_has_no_window_over_all_orders(spark, sf0001):
     from marketlens.sources.tables import load_tables
 
     orders = load_tables(spark, sf0001).orders
-    plan = _plan(forward_fill(orders, ["order_purchase_timestamp", "order_id"], rows_per_bucket=100))
+    plan = _plan(forward_fill(orders, ["order_purchase_timestamp", "order_id"]))
     specs = re.findall(r"last\((\w+)#\d+, true\) windowspecdefinition\(([^,]+),", plan)
     over_rows = [first for col, first in specs if not col.startswith("__last_")]
-    over_buckets = [first for col, first in specs if col.startswith("__last_")]
-    # Windows over order rows are partitioned by the time bucket; only the
-    # small table of per-bucket values is ordered without a partition.
-    assert over_rows and all(re.fullmatch(r"__bucket#\d+", first) for first in over_rows)
-    assert over_buckets and all(first.startswith("__bucket") and "ASC" in first for first in over_buckets)
+    over_ranges = [first for col, first in specs if col.startswith("__last_")]
+    # Windows over order rows are partitioned by range; only the small table
+    # of one row per range is ordered without a partition.
+    assert over_rows and all(re.fullmatch(r"__range#\d+", first) for first in over_rows)
+    assert over_ranges and all(first.startswith("__range") and "ASC" in first for first in over_ranges)
 
 
-def test_forward_fill_buckets_are_balanced_even_when_one_second_is_hot(spark):
-    from marketlens.operators.cleaning import order_buckets
-
-    # Ids are random-looking 32-character hex strings, as order ids are.
+def test_one_hot_instant_is_filled_over_many_ranges(spark):
     hot = datetime(2017, 11, 24, 12)
-    rows = [(hashlib.md5(f"hot{i}".encode()).hexdigest(), hot) for i in range(3000)]
-    rows += [(hashlib.md5(f"calm{i}".encode()).hexdigest(), hot + timedelta(minutes=i)) for i in range(6000)]
-    df = spark.createDataFrame(rows, "order_id string, t timestamp_ntz")
-    sizes = [r["count"] for r in order_buckets(df, ["t", "order_id"], 500, 1000).groupBy("__bucket").count().collect()]
-    assert sum(sizes) == 9000 and len(sizes) >= 15 and max(sizes) <= 750
+    rows = [(hashlib.md5(f"hot{i}".encode()).hexdigest(), hot, i if i % 9 == 0 else None) for i in range(6000)]
+    rows += [(hashlib.md5(f"calm{i}".encode()).hexdigest(), hot + timedelta(milliseconds=i), None) for i in range(500)]
+    filled = forward_fill(spark.createDataFrame(rows, "order_id string, t timestamp_ntz, v int"), ["t", "order_id"], ranges=20)
+    ref = pd.DataFrame(rows, columns=["order_id", "t", "v"]).sort_values(["t", "order_id"])
+    got = filled.toPandas().sort_values(["t", "order_id"])
+    assert got["v"].astype("Int64").tolist() == ref["v"].astype("Int64").ffill().tolist()
+
+
+def test_reports_that_read_no_stage_date_run_no_job_for_them(spark, sf0001):
+    def jobs() -> int:
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup("planning"))
+
+    reports.top_categories(spark, sf0001)  # reads the files' footers once
+    spark.sparkContext.setJobGroup("planning", "jobs run while a report is planned")
+    plan = _plan(reports.top_categories(spark, sf0001))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert "order_approved_at" not in plan and "__range" not in plan
+    assert jobs() <= 7  # one per table to read its schema
 
 
 class _static_plans:
@@ -150,16 +160,16 @@ def test_map_weights_join_two_aggregates_not_rows(spark, sf0001):
 
 def test_fact_order_level_joins_share_one_partitioning(spark, sf0001):
     with _static_plans(spark):
-        plan = _plan(fact.sales_fact(spark, sf0001))
+        plan = _plan(fact.report_fact(spark, sf0001))
     # orders, enriched items, reviews and payments: one exchange each on order_id.
     assert plan.count("Exchange hashpartitioning(order_id") == 4
     assert plan.count("SortMergeJoin [order_id") == 3
 
 
-def test_forward_fill_carries_are_broadcast(spark, sf0001):
+def test_referential_checks_shuffle_each_parent_column_once(spark, sf0001):
     from marketlens.sources.tables import load_tables
 
-    orders = load_tables(spark, sf0001).orders
     with _static_plans(spark):
-        plan = _plan(forward_fill(orders, ["order_purchase_timestamp", "order_id"], rows_per_bucket=100))
-    assert "BroadcastHashJoin [__bucket" in plan
+        plan = _plan(profiling.referential_checks(spark, sf0001))
+    parents = [line for line in plan.split("\n") if "Scan parquet" in line or "FileScan" in line]
+    assert sum("order_purchase" not in line and "shop_orders" in line for line in parents) <= 2

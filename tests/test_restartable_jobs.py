@@ -107,18 +107,61 @@ def _reviews():
     ]
 
 
+LATEST = {("r1", "o1", 4.0), ("r2", "o2", 1.0), ("r2", "o9", 2.0)}
+
+
+def _versions(table) -> set:
+    return {(r[0], r[1], r[2]) for r in table.collect()}
+
+
 def test_upsert_keeps_latest_version_whatever_the_batches(spark, scratch):
     reviews = spark.createDataFrame(_reviews(), ORDER_REVIEWS)
-    one_by_one = upsert.apply_daily_batches(spark, reviews, f"{scratch}/a", max_rows_per_merge=1)
-    together = upsert.apply_daily_batches(spark, reviews, f"{scratch}/b")
-    expected = {("r1", "o1", 4.0), ("r2", "o2", 1.0), ("r2", "o9", 2.0)}
-    assert {(r[0], r[1], r[2]) for r in one_by_one.collect()} == expected
-    assert {(r[0], r[1], r[2]) for r in together.collect()} == expected
-    versions = upsert._versions(spark, f"{scratch}/a")
-    upsert.merge_batches(spark, f"{scratch}/a", ["2018-01-05"], reviews)
-    assert upsert._versions(spark, f"{scratch}/a") == versions
-    again = upsert.apply_daily_batches(spark, reviews, f"{scratch}/a")
-    assert {(r[0], r[1], r[2]) for r in again.collect()} == expected
+    assert _versions(upsert.apply_daily_batches(spark, reviews, f"{scratch}/a")) == LATEST
+    assert set(upsert.applied_days(spark, f"{scratch}/a")) == {"2018-01-01", "2018-01-02", "2018-01-03", "2018-01-05"}
+    for days in (5, 2, 1, 3):  # the days arrive one after the other, in any order
+        upsert.apply_daily_batches(spark, reviews.where(F.dayofmonth("review_creation_date") == days), f"{scratch}/b")
+    assert _versions(upsert.current_table(spark, f"{scratch}/b")) == LATEST
+
+
+def test_upsert_takes_late_rows_of_a_logged_day_and_nothing_twice(spark, scratch):
+    first = spark.createDataFrame(_reviews(), ORDER_REVIEWS)
+    upsert.apply_daily_batches(spark, first, scratch)
+    folders = upsert._unfolded(spark, scratch)
+    upsert.apply_daily_batches(spark, first, scratch)
+    assert upsert._unfolded(spark, scratch) == folders
+    late = ("r3", "o3", 5.0, None, None, datetime(2018, 1, 2), datetime(2018, 1, 2))
+    more = spark.createDataFrame([*_reviews(), late], ORDER_REVIEWS)
+    assert _versions(upsert.apply_daily_batches(spark, more, scratch)) == LATEST | {("r3", "o3", 5.0)}
+    # The second batch holds the rows of the one day that changed.
+    (new,) = set(upsert._unfolded(spark, scratch)) - set(folders)
+    assert spark.read.parquet(new).count() == 3
+    upsert.fold(spark, scratch)
+    assert len(upsert._unfolded(spark, scratch)) == 1
+    assert _versions(upsert.current_table(spark, scratch)) == LATEST | {("r3", "o3", 5.0)}
+
+
+def test_registered_jobs_go_on_in_a_given_target(spark, sf0001, scratch):
+    jobs = {
+        "status": (J.orders_status_stream, lambda t: f"{t}/_epochs"),
+        "daily": (J.daily_items_stream, lambda t: f"{t}/_epochs"),
+        "words": (J.review_word_count_stream, lambda t: f"{t}/_epochs"),
+        "reviews": (upsert.review_latest_upsert, lambda t: f"{t}/_commits"),
+    }
+    for name, (job, log) in jobs.items():
+        target = f"{scratch}/{name}"
+        first = sorted(map(str, job(spark, sf0001, target).collect()))
+        entries = committed(spark, log(target))
+        assert entries and sorted(map(str, job(spark, sf0001, target).collect())) == first, name
+        assert committed(spark, log(target)) == entries, name
+
+
+def test_only_a_missing_log_counts_as_empty(spark, scratch):
+    assert committed(spark, f"{scratch}/none") == {}
+    os.makedirs(f"{scratch}/broken")
+    with open(f"{scratch}/broken/part-0.parquet", "w") as file:
+        file.write("not parquet")
+    with pytest.raises(Exception):
+        committed(spark, f"{scratch}/broken")
 
 
 def test_monthly_fact_resumes_after_stops(spark, sf0001, scratch):
@@ -126,11 +169,14 @@ def test_monthly_fact_resumes_after_stops(spark, sf0001, scratch):
     stops = 0
     while True:
         try:
-            out = restart.build_fact_by_month(spark, sf0001, target, stop_after=7)
+            restart.build_fact_by_month(spark, sf0001, target, stop_after=7)
             break
         except restart.StopRequested:
             stops += 1
-    assert stops >= 2
+            if stops == 2:
+                break
+    out = restart.sales_fact_restart(spark, sf0001, target)
+    assert stops == 2
     stage = restart.stage_inputs(spark, sf0001, target)
     staged = spark.read.parquet(f"{stage}/orders").select("purchase_month").distinct().count()
     assert len(committed(spark, f"{target}/_commits")) == staged
