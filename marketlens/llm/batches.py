@@ -11,7 +11,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
 
@@ -41,9 +40,3 @@ def portions(batches: Iterator[pa.RecordBatch], name: str, size: int = 4_000_000
 def utf8(batch: pa.RecordBatch, name: str) -> list[bytes]:
     """A string column as UTF-8 bytes; null reads as empty."""
     return [value or b"" for value in batch.column(name).cast(pa.binary()).to_pylist()]
-
-
-def without(df: DataFrame, *names: str) -> DataFrame:
-    """``df`` less the columns called ``names``, which a step is about to add."""
-    taken = {name.lower() for name in names}
-    return df.select([df[f"`{name}`"] for name in df.columns if name.lower() not in taken])

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.batches import portions
+from marketlens.session import materialize
 
 WORD = re.compile(r"\w+")
 #: Random walks, the steps sampled from each, and the items that tasks hold at a time.
@@ -189,4 +190,4 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_edits: float
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2, min_words: int = 5, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that hold no benchmark item; documents without an id stay."""
     found = find_benchmark_items(docs, benchmark, max_edits, min_words, id, text)
-    return docs.join(found.select(id).distinct(), id, "left_anti").select(docs.columns)
+    return docs.join(materialize(docs.sparkSession, found.select(id).distinct(), "contaminated"), id, "left_anti").select(docs.columns)

@@ -87,6 +87,7 @@ def scan_licenses(files: DataFrame, least: float = 0.6, path: str = "path", text
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
     chains = every.select("folder").distinct().select("folder", F.explode(F.array_distinct(above)).alias("above"))
     nearest = chains.join(governed, "above").groupBy(F.col("folder").alias("in_folder")).agg(F.max(F.struct(F.length("above"), "above", "best")).alias("nearest"))
+    nearest = materialize(files.sparkSession, nearest, "folder-licenses")  # small as a rule, and then sent to all tasks
     found = every.join(own, F.col("path").eqNullSafe(F.col("own_path")), "left").join(nearest, F.col("folder") == F.col("in_folder"), "left")
     best = F.coalesce("own", "nearest.best")
     return found.select("path", best["license"].alias("license"), best["similarity"].alias("similarity"), F.when(F.col("own").isNull(), F.col("nearest.above")).alias("inherited_from"))

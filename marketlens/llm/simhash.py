@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from marketlens.llm.batches import extend, extended, portions, utf8, without
+from marketlens.llm.batches import extend, extended, portions, utf8
 from marketlens.llm.components import connected_components
 from marketlens.session import materialize
 
@@ -205,4 +205,5 @@ def drop_near_duplicates(docs: DataFrame, width: int = 4, bits: int = 4, id: str
     without an id all stay.
     """
     groups = near_duplicate_groups(docs, width, bits, id, text)
-    return docs.join(groups.where(F.col(id) != F.col("component_id")).select(id), id, "left_anti").select(docs.columns)
+    others = materialize(docs.sparkSession, groups.where(F.col(id) != F.col("component_id")).select(id), "near-duplicates")
+    return docs.join(others, id, "left_anti").select(docs.columns)
