@@ -266,6 +266,34 @@ def delivery_time_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame
     )
 
 
+def delivery_promise_accuracy(orders: DataFrame) -> DataFrame:
+    """Per purchase month: delivered orders, those later than promised, and mean days late (early is negative)."""
+    ts, delivered, promised = (F.col(f"order_{c}") for c in ("purchase_timestamp", "delivered_customer_date", "estimated_delivery_date"))
+    per_month = orders.where(delivered.isNotNull()).groupBy(F.year(ts).alias("year"), F.month(ts).alias("month"))
+    late = F.count_if(delivered > promised)
+    return per_month.agg(
+        F.count(F.lit(1)).alias("orders"),
+        late.alias("late_orders"),
+        (late / F.count(F.lit(1))).alias("late_share"),
+        F.avg(dates.elapsed_seconds(promised, delivered) / 86400.0).alias("avg_days_late"),
+    )
+
+
+def buyer_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per month of first purchase and months since: buyers who ordered, and their share of the cohort.
+
+    Orders shrink to one row per buyer and month before anything else.
+    """
+    month = F.trunc("order_purchase_timestamp", "month").alias("month")
+    active = orders.join(customers, "customer_id").select("customer_unique_id", month).distinct()
+    cohort = F.min("month").over(Window.partitionBy("customer_unique_id")).alias("cohort_month")
+    dated = active.select("month", cohort)
+    after = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = dated.groupBy("cohort_month", after.cast("int").alias("months_after")).agg(F.count(F.lit(1)).alias("buyers"))
+    won = F.max(F.when(F.col("months_after") == 0, F.col("buyers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("retention", F.col("buyers") / won)
+
+
 def monthly_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Item rows, price total and freight total per purchase (year, month)."""
     ts = F.col("order_purchase_timestamp")

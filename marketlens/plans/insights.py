@@ -1,11 +1,13 @@
-"""Further marketplace views: seller logistics and ratings, category revenue, freight burden,
-review answers and repeat buyers."""
+"""Further marketplace views: seller logistics and ratings, category revenue, freight, payments,
+review answers and returning buyers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.operators import payments as P
 from marketlens.operators import reports as R
+from marketlens.session import new_run_dir, write_table
 from marketlens.sources.tables import load_tables
 
 
@@ -38,6 +40,38 @@ def freight_ratio_by_state(spark: SparkSession, root: str) -> DataFrame:
     return R.freight_ratio_by_state(t.items, t.orders, t.customers)
 
 
+def delivery_promise_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return R.delivery_promise_accuracy(load_tables(spark, root).orders)
+
+
+def buyer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return R.buyer_cohort_retention(t.orders, t.customers)
+
+
+def payment_installments_profile(spark: SparkSession, root: str) -> DataFrame:
+    return P.payment_installments_profile(load_tables(spark, root).payments)
+
+
+def category_voucher_revenue(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return P.category_voucher_revenue(t.items, t.payments, t.products, t.translation)
+
+
+def freight_by_distance(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return P.freight_by_distance(t.items, t.orders, t.customers, t.sellers, t.geolocation)
+
+
+def order_payment_reconciliation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every order's reconciliation; those that aren't balanced are also written to ``target/unbalanced``."""
+    t = load_tables(spark, root)
+    target = target or new_run_dir(spark, "order_payment_reconciliation")
+    checked = write_table(P.order_payment_reconciliation(t.orders, t.items, t.payments), f"{target}/orders")
+    write_table(checked.where("result != 'balanced'"), f"{target}/unbalanced")
+    return checked
+
+
 SELLER_RATING_VS_LATENESS_SQL = (
     "WITH r AS (SELECT order_id, sum(review_score) AS s, count(*) AS n FROM order_reviews "
     "WHERE review_score IS NOT NULL AND NOT isnan(review_score) GROUP BY 1), "

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.text import default_stop_words
 from marketlens.operators import text as X
+from marketlens.operators.sentiment import predict_review_classes
 from marketlens.plans.fact import CLEAN_REVIEWS_SQL
 from marketlens.sources.tables import load_tables
 
@@ -20,6 +21,11 @@ def commented_reviews(spark: SparkSession, root: str) -> DataFrame:
     return X.commented_reviews(load_tables(spark, root).reviews)
 
 
+def review_class_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """The satisfaction class of each commented review, predicted from its comment by models that haven't seen its order."""
+    return predict_review_classes(load_tables(spark, root).reviews)
+
+
 def review_tokens(spark: SparkSession, root: str, stop_words: Iterable[str] | None = None) -> DataFrame:
     return X.review_tokens(load_tables(spark, root).reviews, _stop(spark, stop_words))
 
