@@ -156,7 +156,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_edits: float
     anything and are never found; clean, empty and null documents give no rows.
 
     Items reach the tasks in blocks of ``BLOCK``, each with a pass over the
-    documents of its own, so a larger benchmark takes more time, not more memory.
+    documents of its own, so tasks hold one block at a time.
     """
     spark = docs.sparkSession
     rows = benchmark.select(F.col(item).cast("long").alias("item"), F.col("text").alias("text")).where("item is not null").distinct()
