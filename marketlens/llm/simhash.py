@@ -31,8 +31,8 @@ from marketlens.llm.batches import extend, extended, portions, utf8
 from marketlens.llm.components import connected_components
 from marketlens.session import materialize
 
-#: Fingerprints that shape the shards, those aimed at in a shard, and those compared without a further split.
-SAMPLE, SHARD, LEAF = 20_000, 20_000, 1_000
+#: Fingerprints that shape the shards (about), those aimed at in a shard, and those compared without a further split.
+SAMPLE, SHARD, LEAF = 200_000, 20_000, 1_000
 HALVES = (np.uint64(0xFFFFFFFF), np.uint64(0xFFFFFFFF00000000))
 
 
@@ -123,7 +123,7 @@ def link_close(prints: np.ndarray, members: np.ndarray, visitors: np.ndarray, ha
 
 def _shard_tree(sample: np.ndarray, total: int, half: np.uint64, border: int) -> list:
     """Nested [vantage, limit, near, far] lists down to where about SHARD of ``total`` fingerprints remain."""
-    cut = _split(sample, half, border) if total > SHARD and len(sample) > 50 else None
+    cut = _split(sample, half, border) if total > SHARD and len(sample) > 8 else None
     if not cut:
         return []
     near = _sides(sample, half, *cut, border)[0]
@@ -152,8 +152,9 @@ def close_links(distinct: DataFrame, bits: int) -> DataFrame:
     ``distinct`` has unique fingerprints and an ``id`` for each. A shard
     returns one link for each row that it connects, not every close pair.
     """
-    sample = distinct.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(SAMPLE).toPandas()["fingerprint"].to_numpy(np.int64).view(np.uint64)
     total, border = distinct.count(), bits // 2
+    spread = F.pmod(F.xxhash64("fingerprint"), F.lit(-(-total // SAMPLE) or 1)) == 0
+    sample = distinct.where(spread).select("fingerprint").toPandas()["fingerprint"].to_numpy(np.int64).view(np.uint64)
     trees = [_shard_tree(sample, total, half, border) for half in HALVES]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
