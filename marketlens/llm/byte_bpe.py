@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 from itertools import chain
 
 import numpy as np
@@ -29,7 +29,7 @@ from marketlens.llm.batches import extend, extended, portions, utf8
 #: How the vocabulary's texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Parts of texts whose ids a task remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 
 def read_ranks(data: bytes) -> list[bytes]:
@@ -104,13 +104,23 @@ class ByteBPE:
     """Encoder and decoder for one vocabulary."""
 
     def __init__(self, tokens: list[bytes]):
-        self.whole = {token: rank for rank, token in enumerate(tokens)}
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(tokens))
+        self.tokens = tokens
         self.shown = dict(enumerate(byte_characters()))
         self.split = regex.compile(PATTERN).findall
-        self.bytes = Runs(tokens, np.uint8)
         self._forget()
 
+    @cached_property
+    def model(self) -> sentencepiece.SentencePieceProcessor:
+        return sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(self.tokens))
+
+    @cached_property
+    def whole(self) -> dict[bytes, int]:
+        return {token: rank for rank, token in enumerate(self.tokens)}
+
+    @cached_property
+    def spelled(self) -> Runs:
+        return Runs(self.tokens, np.uint8)
+
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids = Runs([], np.int32)
@@ -137,7 +147,7 @@ class ByteBPE:
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids, none for a null list."""
         lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-        data, ends = self.bytes.pick(ids.flatten().to_numpy().astype(np.int64))
+        data, ends = self.spelled.pick(ids.flatten().to_numpy().astype(np.int64))
         return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(_list_offsets(ends, lengths)), pa.py_buffer(data)])
 
 
@@ -156,7 +166,7 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
-        for batch in portions(batches, text):
+        for batch in portions(batches, text, 2_000_000):
             yield extend(batch, {ids: codec.encode([value.decode() for value in utf8(batch, text)])})
 
     return docs.mapInArrow(run, extended(docs.schema, {ids: ArrayType(IntegerType())}))
