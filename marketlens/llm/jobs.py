@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import byte_bpe, chat_format, decontamination, line_dedup, sharding, simhash, topk, toxicity, url_filter
+from marketlens.session import materialize
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -52,9 +53,10 @@ def held_out(id: str = "doc_id"):
 
 
 def fit_toxicity(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
-    """A toxicity model from at most 20,000 labelled documents that aren't held out."""
+    """A toxicity model from at most 20,000 labelled documents that aren't held out, one of each group of near copies."""
     labels = toxicity.sample_labels(table(spark, root, "labels").select("doc_id", "toxic").where(~held_out()))
-    return toxicity.fit(table(spark, root, "documents").select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
+    labelled = table(spark, root, "documents").select("doc_id", "text").join(F.broadcast(labels), "doc_id")
+    return toxicity.fit(simhash.drop_near_duplicates(materialize(spark, labelled, "labelled-texts")))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -30,7 +30,7 @@ from marketlens.session import materialize
 WORD = re.compile(r"\w+")
 LONGEST_STEM = 8
 #: Words whose weights a task remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 PASSAGES = ArrayType(StructType([StructField("start", IntegerType()), StructField("end", IntegerType()), StructField("evidence", DoubleType())]))
 
 
@@ -119,10 +119,11 @@ def _count_stems(text: str, label: str):
     return count
 
 
-def stem_weights(labelled: DataFrame, text: str, label: str, min_texts: int, min_z: float) -> dict[str, tuple[float, float]]:
+def stem_weights(labelled: DataFrame, text: str, label: str, min_texts: int, min_z: float, purity: float) -> dict[str, tuple[float, float]]:
     """Log-odds of the stems that are toxic beyond chance, and how likely each is in other texts.
 
     A stem counts once per text. The prior weighs as much as the toxic texts.
+    Log-odds must reach ``purity`` of what a stem gets that is in toxic texts only.
     A longer stem is kept only where it is more toxic than the shorter ones.
     """
     counts = labelled.select(text, label).mapInArrow(_count_stems(text, label), "stem string, toxic long, other long")
@@ -130,12 +131,13 @@ def stem_weights(labelled: DataFrame, text: str, label: str, min_texts: int, min
     toxic, other = counts.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum("other"), F.lit(0))).first()
     if not toxic or not other:
         return {}
+    highest = math.log((2 * toxic + other) / toxic) + math.log((toxic + other) / (2 * toxic))
     expected = (F.col("toxic") + F.col("other")) * F.lit(toxic / (toxic + other))
     a, b = F.col("toxic") + expected, F.col("other") + expected
     odds = F.log(a / (2 * toxic - a)) - F.log(b / (toxic + other - b))
     found = counts.where(F.col("toxic") >= min_texts).select("stem", odds.alias("odds"), (b / (toxic + other)).alias("chance"), (odds / F.sqrt(1 / a + 1 / b)).alias("z"))
     kept: dict[str, tuple[float, float]] = {}
-    for row in found.where(F.col("z") >= min_z).orderBy(F.length("stem"), "stem").collect():
+    for row in found.where((F.col("z") >= min_z) & (F.col("odds") >= purity * highest)).orderBy(F.length("stem"), "stem").collect():
         if all(row.odds > kept[stem][0] + 0.5 for stem in stems(row.stem) if stem in kept):
             kept[row.stem] = row.odds, row.chance
     return kept
@@ -166,15 +168,16 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(at[0]), float(at[1])
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", cost: float = 0.05, min_texts: int = 3, min_z: float = 3.0) -> ToxicityModel:
+def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", cost: float = 0.05, min_texts: int = 3, min_z: float = 3.0, purity: float = 0.8) -> ToxicityModel:
     """A model from texts labelled 1 (toxic) or 0; rows without a label are left out.
 
     Give it a bounded sample of rows, as :func:`sample_labels` draws: it keeps
-    the toxic stems, and the evidence and label of every row, in memory.
+    the toxic stems, and the evidence and label of every row, in memory. Leave
+    out copies: what a copied text says by chance would seem to be a pattern.
     Where no stem tells the labels apart, no text has passages.
     """
     labelled = labelled.where(F.col(label).isNotNull())
-    found = stem_weights(labelled, text, label, min_texts, min_z)
+    found = stem_weights(labelled, text, label, min_texts, min_z, purity)
     if not found:
         return ToxicityModel({}, cost, 1.0, 0.0, 0.0, -1.0)
     weights = {stem: odds for stem, (odds, _) in found.items()}
@@ -207,5 +210,6 @@ def find_toxic_passages(docs: DataFrame, model: ToxicityModel, text: str = "text
             spans = [[{"start": a, "end": b, "evidence": c} for a, b, c in passages] for passages in found]
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("evidence", pa.float64())]))
             yield extend(batch, {"passages": pa.array(spans, kind), "evidence": pa.array(evidence, pa.float64()), "score": pa.array([model.score(x) for x in evidence])})
+        model.known.clear()  # the worker may go on to other work
 
     return docs.mapInArrow(run, extended(docs.schema, {"passages": PASSAGES, "evidence": DoubleType(), "score": DoubleType()}))
