@@ -38,11 +38,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their token ``ids``, and whether these decode to the very text (``exact``)."""
+    """Documents with their token ``ids``; ``text`` is what these decode to, and ``exact`` says whether it was so before."""
     ranks = jobs.vocabulary()
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
-    exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.withColumns({"n_tokens": F.size("ids"), "exact": exact}).drop("decoded")
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    encoded = byte_bpe.encode(docs.withColumn("text_digest", digest), ranks).drop("text")
+    decoded = byte_bpe.decode(encoded, ranks)
+    exact = F.sha2("decoded", 256) == F.col("text_digest")
+    return decoded.select(
+        *[F.col("decoded").cast("string").alias("text") if name == "text" else F.col(name) for name in docs.columns],
+        "ids", F.size("ids").alias("n_tokens"), exact.alias("exact"),
+    )
 
 
 STAGES = [
