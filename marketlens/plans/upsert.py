@@ -13,12 +13,13 @@ to the target; the table is the latest version per key over all batches.
 So a daily run writes that day's rows only, however large the table is.
 
 Layout under ``target``: ``batches/attempt-*`` hold the rows of the days that
-were pending in one run, ``_commits`` one entry per day with the number of
-its rows and a sum over their hashes. A day whose rows differ from its entry
-(late reviews, say) is applied again. Now and then the batches are folded:
-the table is written to ``folded/attempt-*``, and later reads start there.
-A run that stops before its commit leaves files that nothing reads. One run
-writes to a target at a time. Nothing is overwritten or deleted.
+were pending in one run, in the order of days. ``_commits`` has one entry per
+day with the number of its rows and a sum over their hashes. A day whose rows
+differ from its entry (late reviews, say) is applied again. Now and then the
+batches are folded: the table is written to ``folded/attempt-*``, and later
+reads start there. A run that stops before its commit leaves files that
+nothing reads. One run writes to a target at a time. Nothing is overwritten
+or deleted.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ def current_table(spark: SparkSession, target: str) -> DataFrame:
     folders = _unfolded(spark, target)
     if not folders:
         return spark.createDataFrame([], ORDER_REVIEWS)
-    return latest_per_key(spark.read.schema(ORDER_REVIEWS).option("recursiveFileLookup", "true").parquet(*folders))
+    return latest_per_key(spark.read.schema(ORDER_REVIEWS).parquet(*folders))
 
 
 def fold(spark: SparkSession, target: str) -> None:
@@ -99,7 +100,7 @@ def apply_daily_batches(spark: SparkSession, reviews: DataFrame, target: str, fo
         rows = reviews.select(*COLUMNS, day.alias("day"))
         if done:
             rows = rows.where(F.col("day").isin(list(pending)))
-        rows.repartition("day").write.partitionBy("day").parquet(folder)
+        rows.repartitionByRange("day").sortWithinPartitions("day").write.parquet(folder)
         commit_all(spark, f"{target}/_commits", pending, folder)
         if len(_unfolded(spark, target)) > fold_after:
             fold(spark, target)
