@@ -169,9 +169,20 @@ def test_items_are_found_despite_edits_and_clean_texts_are_not(spark, docs):
 
 
 def test_distance_is_the_edit_distance_to_the_best_stretch():
-    items = decontamination.Items([0], [np.arange(1, 11)], 0.3, np.arange(20, dtype=np.uint64) * np.uint64(977))
     text = np.array([1, 2, 3, 4, 6, 7, 8, 19, 9, 10, 0, 0, 0, 0, 0, 0, 0])
-    assert items.distances(text, np.array([[0, 0], [1, 0]])).tolist() == [2, 3]
+    edits, starts = decontamination.closest_stretches(text, np.arange(1, 11), np.array([0, 1]), slack=0, edits=3)
+    assert edits.tolist() == [2, 3] and starts.tolist() == [0, 1]
+    edits, starts = decontamination.closest_stretches(np.concatenate([[0, 7, 7], text]), np.arange(1, 11), np.array([0]), slack=5, edits=3)
+    assert edits.tolist() == [2] and starts.tolist() == [3]
+
+
+@pytest.mark.parametrize("length", [5, 12, 50, 200, 400])
+def test_items_of_every_length_are_found_at_the_edit_limit(length):
+    rng = random.Random(length)
+    items = [prose(7000 + i, length, 4000) for i in range(100)]
+    texts = [f"{prose(i, 60)} {edited(item, length // 5, rng)} {prose(i + 1, 60)}" for i, item in enumerate(items)]
+    found = {(row, item) for row, item, *_ in decontamination.Benchmark([*enumerate(items)], 0.2, 5).find(texts)}
+    assert sum((i, i) in found for i in range(100)) >= 95
 
 
 def test_contaminated_documents_go(spark, docs):
