@@ -1,7 +1,8 @@
 """The licence of every file, from its own words or the nearest folder that has one.
 
-Statements about licences (lines that speak of one) and whole licence files
-are compared with known texts by the cosine of their TF-IDF vectors. A file
+Statements about licences (lines and paragraphs that speak of one, and the
+comment at the top of a file) and whole licence files are compared with known
+texts by the cosine of their TF-IDF vectors. A file
 that states nothing takes the licence of the nearest folder above it that
 holds a licence file.
 """
@@ -9,6 +10,8 @@ holds a licence file.
 from __future__ import annotations
 
 import math
+import re
+from importlib.resources import files as resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from marketlens.session import materialize
 
 #: Usual notices, by SPDX identifier.
-TEMPLATES = [
+NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
     ("MIT", "Released under the MIT License."),
@@ -29,10 +32,38 @@ TEMPLATES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+]
+#: The header of the GNU licences: identifier, name, and version.
+GNU = "This {0} is free software: you can redistribute it and/or modify it under the terms of the {1} as published by the Free Software Foundation, either version {2} of the License, or (at your option) any later version."
+GNU_REST = " This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {1} for more details. You should have received a copy of the {1} along with this {0}. If not, see <https://www.gnu.org/licenses/>."
+GNU_NAMES = [
+    ("GPL-2.0", "program", "GNU General Public License", "2"), ("GPL-3.0", "program", "GNU General Public License", "3"),
+    ("LGPL-2.1", "library", "GNU Lesser General Public License", "2.1"), ("LGPL-3.0", "library", "GNU Lesser General Public License", "3"),
+    ("AGPL-3.0", "program", "GNU Affero General Public License", "3"),
+]
+#: Identifiers known by themselves; those of the GNU licences also end in -only or -or-later.
+IDENTIFIERS = [
+    "0BSD", "Apache-2.0", "Artistic-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-SA-4.0", "CC0-1.0",
+    "EPL-1.0", "EPL-2.0", "EUPL-1.2", "ISC", "MIT", "MIT-0", "MPL-1.1", "MPL-2.0", "Unlicense", "Zlib", *(name for name, *_ in GNU_NAMES),
+]
+ENDINGS = {name: ("", "-only", "-or-later") for name, *_ in GNU_NAMES}
+TEXTS = {text.name.removesuffix(".txt"): text.read_text("utf-8") for text in resources(__package__).joinpath("license_texts").iterdir()}
+TEMPLATES = [
+    *NOTICES,
+    *((name, header.format(*rest)) for name, *rest in GNU_NAMES for header in (GNU, GNU + GNU_REST)),
+    *((name, f"SPDX-License-Identifier: {name}{ending}") for name in IDENTIFIERS for ending in ENDINGS.get(name, ("",))),
+    *TEXTS.items(),
+    # The Affero licence is the GPL under its own name, but for one section.
+    ("AGPL-3.0", re.sub("(?i)(gnu)(\\s+general)", r"\1 Affero\2", TEXTS["GPL-3.0"])),
 ]
-#: What makes a line a statement about licences, and a file a licence file.
-STATEMENT = r"(?i)\b(licen[cs]ed?|spdx|permission is hereby granted)\b"
-LICENSE_FILE = r"(?i)^(licen[cs]e|copying)(\.[a-z]+)?$"
+#: What makes a text a statement about licences, and a file a licence file.
+STATEMENT = r"(?i)\b(licen[cs]ed?|spdx|permission is hereby granted|permission to use, copy|redistribution and use in source)\b"
+LICENSE_FILE = r"(?i)^((licen[cs]e|copying)(\.[a-z]+|[-_][a-z0-9_-]+(\.[0-9]+)*(\.(txt|md|rst))?)?|[a-z0-9.]+-licen[cs]e(\.(txt|md|rst))?)$"
+#: The lines at the top that begin with a comment mark or are empty, and what parts paragraphs: lines without letters and digits.
+HEADER = r"^((?:[^\p{L}\p{N}\n]++[^\n]*+(?:\n|$)|\n)*+)"
+BETWEEN = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"
 
 
 def words(text: Column) -> Column:
@@ -67,13 +98,15 @@ def scan_licenses(files: DataFrame, least: float = 0.6, path: str = "path", text
     cosine is at least ``least``; else that of the licence file in the nearest
     folder at or above the file's, named in ``inherited_from`` (empty for the
     top); else null. Of equally close templates the last by name counts.
-    Files are compared line by line, licence files also as a whole. Null and
+    Files are compared by line, by paragraph and by the comment at their top,
+    licence files also as a whole. Null and
     empty texts state nothing. Rows with the same path are one file; a null
     path is a file without a folder.
     """
     name = F.regexp_extract(path, r"([^/]*)$", 1)
     folder = F.regexp_replace(path, r"/?[^/]*$", "")
-    lines = F.when(F.col(text).rlike(STATEMENT), F.filter(F.split(text, "\n"), lambda line: line.rlike(STATEMENT)))
+    parts = F.concat(F.split(text, "\n"), F.split(text, BETWEEN), F.array(F.regexp_extract(text, HEADER, 1)))
+    lines = F.when(F.col(text).rlike(STATEMENT), F.filter(parts, lambda part: part.rlike(STATEMENT)))
     whole = F.when(name.rlike(LICENSE_FILE), F.array(text))
     said = F.concat(F.coalesce(lines, F.array()), F.coalesce(whole, F.array()))
     stated = files.select(F.col(path).alias("path"), folder.alias("folder"), name.rlike(LICENSE_FILE).alias("governs"), F.explode(F.array_distinct(said)).alias("text"))

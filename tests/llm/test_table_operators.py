@@ -70,6 +70,32 @@ def test_one_shard_and_single_large_rows(spark):
 # ------------------------------------------------------------------ licences
 
 
+def test_usual_headers_and_license_files_are_recognised(spark):
+    texts = {name: text for name, text in license_scan.TEMPLATES if len(text) > 700}
+    gnu = """/* frob.c - frobs
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */
+int x;"""
+    mozilla = """# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this
+# file, You can obtain one at https://mozilla.org/MPL/2.0/.
+import os"""
+    files = {
+        "a.c": ("// SPDX-License-Identifier: MIT\nint x;", "MIT"), "b.c": ("/* SPDX-License-Identifier: Apache-2.0 */", "Apache-2.0"),
+        "c.c": ("# SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"), "d.c": (gnu, "GPL-3.0"), "e.py": (mozilla, "MPL-2.0"),
+        "f.c": (gnu.replace("version 3", "version 2"), "GPL-2.0"), "g.c": ("// SPDX-License-Identifier: Unheard-1.0", None),
+        **{f"{name}/LICENSE-{name.split('-')[0]}": ("Copyright (c) 2020 Jo Doe\n\n" + text, name) for name, text in texts.items()},
+        **{f"{name}/src/x.c": ("int x;", name) for name in texts},
+    }
+    rows = [(path, text) for path, (text, _) in files.items()]
+    out = {r.path: r.license for r in license_scan.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert len(texts) >= 13 and out == {path: license for path, (_, license) in files.items()}
+
+
 def test_files_state_or_inherit_their_license(spark):
     files = [
         ("LICENSE", "MIT License. Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
