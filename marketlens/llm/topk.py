@@ -82,12 +82,14 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
     Components count as ``floor(scale * x)``; the score is their inner product,
     and of equal scores the smaller id comes first. A query with fewer than k
     other rows gets all of them. Rows without an id, and vectors that are null
-    or hold null or non-finite components, take no part. Only vectors of equal
+    or hold null or non-finite components, take no part. Repeated rows (of equal
+    id and vector) count once. Only vectors of equal
     length are compared. Every block of queries meets every block of
     candidates, and returns k rows a query.
     """
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.where(F.col(id).isNotNull() & usable).select(F.col(id).alias("id"), F.col(vector).alias("vector"), is_query.alias("asks"))
+    rows = rows.groupBy("id", "vector").agg(F.max("asks").alias("asks"))
     total, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     blocks, groups = (max(1, -(-n // BLOCK)) for n in (total, asking))
     length, place = F.size("vector").alias("length"), F.xxhash64("id")

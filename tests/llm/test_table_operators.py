@@ -136,6 +136,12 @@ def test_top_matches_equal_a_full_search(spark, monkeypatch):
     assert out == {q: sorted(((i, score(q, i)) for i in whole if i != q), key=lambda x: (-x[1], x[0]))[:5] for q in whole if q % 20 == 0}
 
 
+def test_repeated_vectors_count_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 11)]
+    search = lambda some: topk.top_matches(spark.createDataFrame(some, "vec_id long, embedding array<double>"), F.col("vec_id") == 1, k=4).orderBy("rank").collect()
+    assert [r.vec_id for r in search(rows + rows + rows[5:])] == [10, 9, 8, 7] and search(rows + rows) == search(rows)
+
+
 def test_bounds_close_in_on_the_scores():
     rng = np.random.default_rng(2)
     vectors, queries = rng.integers(-9, 9, (200, 6)), rng.integers(-9, 9, (10, 6)).astype(float)
