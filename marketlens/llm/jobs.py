@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_bpe, chat_format, decontamination, line_dedup, sharding, simhash, topk, toxicity, url_filter
+from marketlens.llm import (
+    byte_bpe,
+    chat_format,
+    decontamination,
+    line_dedup,
+    sharding,
+    shingle_join,
+    simhash,
+    topk,
+    toxicity,
+    url_filter,
+)
 from marketlens.session import materialize
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -99,3 +110,8 @@ def training_conversations(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """The shard of every document, with at most 64 MB of text each."""
     return sharding.assign_shards(table(spark, root, "documents").select("doc_id", "text"), max_bytes=64 * 2**20).drop("text")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of every document by 5-word shingles, linked at a Jaccard similarity of 0.8."""
+    return shingle_join.near_duplicate_sets(table(spark, root, "documents"), width=5, percent=80)
