@@ -12,8 +12,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.values import nan_to_null
@@ -93,48 +95,57 @@ def clean_products(
 
 
 def forward_fill(
-    df: DataFrame, order_by: Sequence[str], columns: Sequence[str] | None = None, ranges: int | None = None
+    df: DataFrame,
+    order_by: Sequence[str],
+    columns: Sequence[str] | None = None,
+    ranges: int | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Fill each NULL with the nearest earlier non-null value in the same column.
 
     ``order_by`` must give a total order, such as a timestamp and an id.
     Leading NULLs stay NULL and non-null values never change. ``columns``
-    defaults to every column not in ``order_by``.
+    defaults to every column not in ``order_by`` or ``partition_by``. With
+    ``partition_by``, values stay within rows that are equal in those columns,
+    and rows with a NULL there are left as they are.
 
     A plain ``last(ignorenulls)`` over an unpartitioned window would send the
-    whole table through one task. Instead rows are dealt into ``ranges``
-    contiguous ranges of the whole order key (as many as there are shuffle
-    partitions by default), so a hot timestamp is split too. They are written
-    once with the number of their range, since sampled range bounds may
-    differ if they are worked out again:
+    whole table, or all rows of a frequent key, through one task. Instead rows
+    are dealt into ``ranges`` contiguous ranges of the key and the order (as
+    many as there are shuffle partitions by default), so a hot key or timestamp
+    is split too. They are written once with the number of their range, since
+    sampled range bounds may differ if they are worked out again:
 
     1. within each range, a window fills from above;
-    2. each range's last non-null value per column is found with ``max_by``;
+    2. each range's last non-null value per column is found, with its key;
     3. a window over those, one row per range, carries them to later ranges,
-       where they fill what step 1 left.
+       where they fill what step 1 left, if the key is still the same.
     """
-    columns = [c for c in df.columns if c not in order_by] if columns is None else list(columns)
+    keys = list(partition_by)
+    columns = [c for c in df.columns if c not in (*order_by, *keys)] if columns is None else list(columns)
     if not columns:
         return df
     spark = df.sparkSession
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = df.repartitionByRange(ranges, *order_by).withColumn("__range", F.spark_partition_id())
+    dealt = df.repartitionByRange(ranges, *keys, *order_by).withColumn("__range", F.spark_partition_id())
     rows = materialize(spark, dealt, "ordered_rows")
 
-    within = Window.partitionBy("__range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    filled = rows.withColumns({c: F.last(c, ignorenulls=True).over(within) for c in columns})
+    within = Window.partitionBy("__range", *keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    filled = rows.withColumns({f"__filled_{c}": F.last(c, ignorenulls=True).over(within) for c in columns})
 
-    key = F.struct(*order_by)
+    place, key = F.struct(*keys, *order_by), F.struct(F.lit(True).alias("__any"), *keys)
     lasts = rows.groupBy("__range").agg(
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), key)).alias(f"__last_{c}") for c in columns]
+        *[F.max_by(F.struct(F.col(c).alias("value"), key.alias("key")), F.when(F.col(c).isNotNull(), place)).alias(c) for c in columns]
     )
     before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    carries = lasts.select(
-        "__range", *[F.last(f"__last_{c}", ignorenulls=True).over(before).alias(f"__carry_{c}") for c in columns]
-    )
-    return filled.join(carries, "__range").select(
-        *[F.coalesce(c, f"__carry_{c}").alias(c) if c in columns else F.col(c) for c in df.columns]
-    )
+    carries = lasts.select("__range", *[F.last(c, ignorenulls=True).over(before).alias(f"__carry_{c}") for c in columns])
+    known = reduce(and_, [F.col(k).isNotNull() for k in keys], F.lit(True))
+
+    def fill(c: str) -> Column:
+        carried = F.when(F.col(f"__carry_{c}.key") == key, F.col(f"__carry_{c}.value"))
+        return F.when(known, F.coalesce(f"__filled_{c}", carried)).otherwise(F.col(c)).alias(c)
+
+    return filled.join(carries, "__range").select(*[fill(c) if c in columns else F.col(c) for c in df.columns])
 
 
 def forward_fill_orders(orders: DataFrame) -> DataFrame:
@@ -143,3 +154,14 @@ def forward_fill_orders(orders: DataFrame) -> DataFrame:
     The other columns of an order are never null.
     """
     return forward_fill(orders, ["order_purchase_timestamp", "order_id"], STAGE_DATES)
+
+
+def fill_orders_by_buyer(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders with their buyer; missing stage dates come from the same buyer's nearest earlier order that has them.
+
+    A buyer is a ``customer_unique_id``. Orders of unknown buyers stay as they are.
+    """
+    ids = ["order_id", "customer_id", "customer_unique_id"]
+    known = orders.join(customers.select("customer_id", "customer_unique_id"), "customer_id", "left")
+    known = known.select(*ids, *[c for c in orders.columns if c not in ids])
+    return forward_fill(known, ["order_purchase_timestamp", "order_id"], STAGE_DATES, partition_by=["customer_unique_id"])

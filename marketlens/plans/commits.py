@@ -16,6 +16,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -67,8 +68,8 @@ def committed_locations(spark: SparkSession, log: str) -> dict[str, str]:
 
 def commit(spark: SparkSession, log: str, batch: str, detail: str = "", location: str = "") -> None:
     """Record ``batch`` (its data in ``location``) as committed, in a marker file of its own."""
-    stamp = datetime.now(timezone.utc).isoformat()
-    marker = spark.createDataFrame([(batch, detail, location, stamp)], _MARKER).coalesce(1)
+    values = zip(_MARKER.names, (batch, detail, location, datetime.now(timezone.utc).isoformat()))
+    marker = spark.range(0, 1, 1, 1).select(*[F.lit(value).alias(name) for name, value in values])
     marker.write.mode("errorifexists").parquet(attempt_path(f"{log}/{batch}"))
 
 
