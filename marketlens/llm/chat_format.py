@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.session import materialize
 
-#: Turns in a block: hashes run on within blocks, and a row of rendered text holds so many turns at most.
+#: Turn numbers in a block: hashes run on and messages are joined within blocks first.
 BLOCK = 256
 START, END = "<|im_start|>", "<|im_end|>"
 
@@ -59,9 +59,8 @@ def render_conversations(turns: DataFrame, id: str = "conv_id", turn: str = "tur
     """``id``, ``first_turn``, ``n_turns`` and ``text`` of every conversation that isn't the beginning of another.
 
     The text has each turn between start and end marks; marks inside a
-    message lose their bars, so that no message can end its own turn. A
-    conversation of more than ``BLOCK`` turns has a row for each block of them.
-    Turns are compared with their numbers. Repeated rows count once; several
+    message lose their bars, so that no message can end its own turn. Turn
+    numbers may have gaps or be times. Turns are compared with their numbers. Repeated rows count once; several
     messages with one number follow each other by role and text. A null turn
     number comes first, as turn -1; null roles are rendered as ``unknown`` and
     null messages as empty. Rows without a conversation id are left out.
@@ -71,10 +70,16 @@ def render_conversations(turns: DataFrame, id: str = "conv_id", turn: str = "tur
     )
     hashed = rows.select("conversation", "turn", *_hashes(F.col("turn"), F.col("role"), F.col("text"))).distinct()
     kept = maximal_conversations(materialize(turns.sparkSession, hashed, "turn-hashes"))
-    told = rows.join(kept, "conversation", "left_semi").distinct().withColumn("block", F.floor((F.col("turn") + 1) / BLOCK))
-    place = F.row_number().over(Window.partitionBy("conversation", "block").orderBy("turn", "role", "text"))
+    told = rows.join(kept, "conversation", "left_semi").distinct()
     plain = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "<$1>")
     message = F.concat(F.lit(START), F.coalesce("role", F.lit("unknown")), F.lit("\n"), plain, F.lit(END + "\n"))
-    parts = told.select("conversation", "block", "turn", place.alias("place"), message.alias("message")).groupBy("conversation", "block", F.floor((F.col("place") - 1) / BLOCK))
-    joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "message"))), lambda x: x["message"]), "")
-    return parts.agg(F.min("turn").alias("first_turn"), F.count("*").alias("n_turns"), joined.alias("text")).select(F.col("conversation").alias(id), "first_turn", "n_turns", "text")
+
+    def joined(*order: str) -> Column:
+        """The messages of a group, one after the other."""
+        return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(*order, "message"))), lambda x: x["message"]), "").alias("message")
+
+    blocks = told.withColumn("message", message).groupBy("conversation", F.floor((F.col("turn") + 1) / BLOCK).alias("block")).agg(
+        F.min("turn").alias("first_turn"), F.count("*").alias("n_turns"), joined("turn", "role", "text")
+    )
+    whole = blocks.groupBy("conversation").agg(F.min("first_turn").alias("first_turn"), F.sum("n_turns").alias("n_turns"), joined("block").alias("text"))
+    return whole.select(F.col("conversation").alias(id), "first_turn", "n_turns", "text")

@@ -31,13 +31,20 @@ def test_beginnings_and_copies_of_conversations_go(spark):
     assert chat_format.render_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
 
 
-def test_long_conversations_are_compared_and_rendered_in_blocks(spark, monkeypatch):
+def test_conversations_equal_a_comparison_of_all_logs(spark, monkeypatch):
     monkeypatch.setattr(chat_format, "BLOCK", 4)
-    turns = [("user", f"message {i}") for i in range(30)]
-    rows = [(c, i, *turn) for c, n in ((1, 30), (2, 17), (3, 29)) for i, turn in enumerate(turns[:n])] + [(4, i, *turn) for i, turn in enumerate(turns[:8] + turns[:1])]
-    out = chat_format.render_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).orderBy("conv_id", "first_turn").collect()
-    assert {r.conv_id for r in out} == {1, 4} and max(r.n_turns for r in out) == 4
-    assert "".join(r.text for r in out if r.conv_id == 1) == rendered(*turns)
+    rng, logs = random.Random(6), {}
+    for start in range(25):
+        numbers = sorted(rng.sample(range(60), rng.randrange(1, 30)))
+        whole = [(number, rng.choice(["user", "assistant"]), f"message {rng.randrange(3)}") for number in numbers]
+        for _ in range(rng.randrange(1, 5)):
+            logs[len(logs) * 7 % 101] = whole[: rng.randrange(1, len(whole) + 1)]
+    logs |= {200: [(0, "user", "far"), (300, "user", "apart")], 201: [(1_700_000_000 + 1000 * i, "user", "at this time") for i in range(9)], 202: [(i, "user", "long") for i in range(1000)]}
+    kept = {id for id, log in logs.items() if not any(log == other[: len(log)] and (len(other) > len(log) or i < id) for i, other in logs.items() if i != id)}
+    rows = [(id, *turn) for id, log in logs.items() for turn in log]
+    out = chat_format.render_conversations(spark.createDataFrame(rng.sample(rows, len(rows)), "conv_id long, turn long, role string, text string")).collect()
+    assert {r.conv_id: (r.first_turn, r.n_turns, r.text) for r in out} == {id: (logs[id][0][0], len(logs[id]), rendered(*[turn[1:] for turn in logs[id]])) for id in kept}
+    assert len(out) == len(kept) < len(logs)
 
 
 # ------------------------------------------------------------------ shards
