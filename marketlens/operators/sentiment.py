@@ -33,18 +33,22 @@ def predict_review_classes(reviews: DataFrame, folds: int = 3) -> DataFrame:
         {
             "words": words("review_comment_message"),
             "fold": F.pmod(F.xxhash64("order_id"), F.lit(folds)),
-            "label": F.array_position(F.array(*map(F.lit, CLASSES)), review_class("review_score")).cast("double") - 1,
+            "class": review_class("review_score"),
         }
     )
     counted = HashingTF(numFeatures=COLUMNS, inputCol="words", outputCol="features").transform(comments)
-    named = F.get(F.array(*map(F.lit, CLASSES)), F.col("prediction").cast("int"))
     parts = []
     for fold in range(folds):
         known = counted.where((F.col("fold") != fold) & F.col("review_score").isNotNull())
         unseen = counted.where(F.col("fold") == fold)
-        if known.isEmpty():
-            parts.append(unseen.withColumn("predicted_class", F.lit(EXCELLENT)))
-        else:
-            parts.append(NaiveBayes().fit(known.select("features", "label")).transform(unseen).withColumn("predicted_class", named))
+        # Models number the classes that they have seen, so each fold has its own list.
+        found = {row["class"] for row in known.select("class").distinct().collect()}
+        names = F.array(*[F.lit(name) for name in CLASSES if name in found])
+        if len(found) < 2:
+            parts.append(unseen.withColumn("predicted_class", F.lit(next(iter(found), EXCELLENT))))
+            continue
+        label = (F.array_position(names, F.col("class")) - 1).cast("double").alias("label")
+        model = NaiveBayes().fit(known.select("features", label))
+        parts.append(model.transform(unseen).withColumn("predicted_class", F.get(names, F.col("prediction").cast("int"))))
     columns = "review_id", "order_id", "review_score", "predicted_class"
     return reduce(DataFrame.unionAll, [part.select(*columns) for part in parts])

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import forecast as M
+from marketlens.operators.trend import trend_changes
 from marketlens.plans.fact import report_fact
 from marketlens.session import materialize
 from marketlens.sources.tables import load_tables
@@ -159,6 +160,11 @@ def forecast_backtest(spark: SparkSession, root: str, quarters: int = 4, days: i
     return predicted.join(series, "ds", "left").select("cutoff", "ds", items, "yhat")
 
 
+def sales_trend_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Days at which the slope of the daily sales may have changed, and by how many items per day, per day: 0 where it didn't."""
+    return trend_changes(forecast_series(spark, root))
+
+
 FORECAST_SERIES_SQL = (
     "WITH d AS (SELECT CAST(shipping_limit_date AS DATE) AS ds, count(*) AS n FROM order_items "
     "WHERE shipping_limit_date IS NOT NULL GROUP BY 1), "

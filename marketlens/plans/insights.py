@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.operators import baskets
 from marketlens.operators import payments as P
 from marketlens.operators import reports as R
 from marketlens.session import new_run_dir, write_table
@@ -72,6 +73,33 @@ def order_payment_reconciliation(spark: SparkSession, root: str, target: str | N
     return checked
 
 
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return baskets.sales_cube(t.items, t.orders, t.customers, t.products, t.translation)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.products_bought_together(load_tables(spark, root).items)
+
+
+SALES_CUBE_SQL = (
+    "WITH i AS (SELECT DISTINCT ON (order_id, order_item_id) * FROM order_items), "
+    "f AS (SELECT i.order_id, i.price, i.freight_value, CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS month, "
+    "c.customer_state AS state, t.product_category_name_english AS category FROM i "
+    "LEFT JOIN shop_orders o ON i.order_id = o.order_id LEFT JOIN customers c ON o.customer_id = c.customer_id "
+    "LEFT JOIN products p ON i.product_id = p.product_id "
+    "LEFT JOIN category_translation t ON p.product_category_name = t.product_category_name) "
+    "SELECT coalesce(nullif(concat_ws('+', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(state) = 0 THEN 'state' END, "
+    "CASE WHEN grouping(category) = 0 THEN 'category' END), ''), 'all') AS level, month, state, category, "
+    "count(DISTINCT order_id) AS orders, count(*) AS items, sum(price) AS revenue, sum(freight_value) AS freight "
+    "FROM f GROUP BY CUBE (month, state, category)"
+)
+PRODUCTS_BOUGHT_TOGETHER_SQL = (
+    "WITH p AS (SELECT a.product_id, b.product_id AS other_product_id, count(DISTINCT a.order_id) AS orders "
+    "FROM order_items a JOIN order_items b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2) "
+    "SELECT product_id, CAST(row_number() OVER w AS INTEGER) AS rank, other_product_id, orders FROM p "
+    "WINDOW w AS (PARTITION BY product_id ORDER BY orders DESC, other_product_id) QUALIFY row_number() OVER w <= 10"
+)
 SELLER_RATING_VS_LATENESS_SQL = (
     "WITH r AS (SELECT order_id, sum(review_score) AS s, count(*) AS n FROM order_reviews "
     "WHERE review_score IS NOT NULL AND NOT isnan(review_score) GROUP BY 1), "

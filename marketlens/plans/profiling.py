@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions.values import normalise_nans
+from marketlens.functions.values import nan_to_null, normalise_nans
 from marketlens.operators import cleaning as C
 from marketlens.operators import profiling as Q
 from marketlens.plans.fact import CLEAN_PRODUCTS_SQL, CLEAN_REVIEWS_SQL, ORDERS_FORWARD_FILL_SQL
 from marketlens.schemas import PRODUCT_MEASURES, SOURCE_SCHEMAS, SOURCE_TABLES
 from marketlens.session import new_run_dir
 from marketlens.sources.csv_io import read_csv, write_csv
-from marketlens.sources.tables import load_tables, read_source
+from marketlens.sources.tables import load_tables, read_source, read_source_csv
 
 
 def _raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -97,6 +97,37 @@ def review_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
     return reviews_csv_round_trip(spark, root, f"{new_run_dir(spark, 'review_csv')}/order_reviews_csv")
 
 
+def csv_exports(spark: SparkSession, root: str, folder: str, parallelism: int = 4) -> dict[str, DataFrame]:
+    """Write each table but the outlines as a headered CSV export under ``folder``, and read it back with its types.
+
+    Any text may hold line breaks, so each file is read whole.
+    """
+    names = [name for name in SOURCE_TABLES if name != "state_boundaries"]
+
+    def export(name: str) -> DataFrame:
+        write_csv(read_source(spark, root, name), f"{folder}/{name}")
+        return read_source_csv(spark, f"{folder}/{name}", name, multi_line=True)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return dict(zip(names, pool.map(export, names)))
+
+
+def content_counts(name: str, table: DataFrame) -> DataFrame:
+    """One row with the table's rows, its values that are neither null nor NaN, and the characters of its texts."""
+    filled = [F.count(nan_to_null(f.name) if _is_double(f.dataType) else F.col(f.name)) for f in table.schema]
+    texts = [F.coalesce(F.sum(F.char_length(f.name)), F.lit(0)) for f in table.schema if isinstance(f.dataType, T.StringType)]
+    characters = reduce(lambda a, b: a + b, texts, F.lit(0)).cast("long")
+    return table.agg(F.count(F.lit(1)).alias("rows"), reduce(lambda a, b: a + b, filled).alias("filled_values"), characters.alias("characters")).select(
+        F.lit(name).alias("table_name"), "rows", "filled_values", "characters"
+    )
+
+
+def csv_exports_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Load all nine marketplace tables from CSV exports, and count what arrived of each."""
+    loaded = csv_exports(spark, root, new_run_dir(spark, "csv_exports"))
+    return reduce(DataFrame.unionAll, [content_counts(name, table) for name, table in loaded.items()])
+
+
 # ------------------------------------------------------------------------- SQL
 
 
@@ -108,6 +139,16 @@ def _missing_sql(name: str, t: T.DataType) -> str:
     return f"({name} IS NULL OR isnan({name}))" if _is_double(t) else f"{name} IS NULL"
 
 
+CSV_EXPORTS_INGEST_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, count(*) AS rows, "
+    + " + ".join(f"count(*) FILTER (WHERE NOT {_missing_sql(f.name, f.dataType)})" for f in schema.fields)
+    + " AS filled_values, CAST("
+    + " + ".join(["0", *[f"coalesce(sum(length({f.name})), 0)" for f in schema.fields if isinstance(f.dataType, T.StringType)]])
+    + f" AS BIGINT) AS characters FROM {table}"
+    for table, schema in SOURCE_SCHEMAS.items()
+    if table != "state_boundaries"
+)
+
 SOURCE_NULL_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, "
     f"count(*) FILTER (WHERE {_missing_sql(f.name, f.dataType)}) AS null_count FROM {table}"

@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 # is not taken for the unquoted empty field that encodes NULL.
 _EMPTY_MARK = "\u0000"
 
+FILE_ROWS = 1_000_000
+
 _COMMON = {
     "header": "true",
     "quote": '"',
@@ -27,7 +29,7 @@ _COMMON = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
 
@@ -35,8 +37,9 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headered CSV to a new folder ``path`` (an existing one is an error).
 
     NULL is an empty field and an empty string is a quoted empty field, so
-    the two stay apart when read back."""
-    df.write.mode("errorifexists").options(**_COMMON).csv(path)
+    the two stay apart when read back. No file has more than ``FILE_ROWS`` rows,
+    as files with line breaks in their texts can't be split."""
+    df.write.mode("errorifexists").options(**_COMMON).option("maxRecordsPerFile", FILE_ROWS).csv(path)
 
 
 def read_csv(

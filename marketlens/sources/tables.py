@@ -51,18 +51,21 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
 MULTI_LINE_TABLES = ("order_reviews",)
 
 
-def read_source_csv(spark: SparkSession, path: str, name: str, lenient: bool = False) -> DataFrame:
+def read_source_csv(
+    spark: SparkSession, path: str, name: str, lenient: bool = False, multi_line: bool | None = None
+) -> DataFrame:
     """Read a headered CSV export of table ``name`` with its declared types.
 
     Columns are matched by header name (exports may add or reorder
     columns); a declared column missing from the header fails the read.
     Records of the review table may span lines inside quotes; the other
-    tables are read line by line, so their files split across tasks.
+    tables are read line by line, so their files split across tasks, unless
+    ``multi_line`` says that their text may hold line breaks, too.
     """
     declared = SOURCE_SCHEMAS[name]
     schema = header_schema(spark, path, declared)
     check_schema(name, schema, declared)
-    multi_line = name in MULTI_LINE_TABLES
+    multi_line = name in MULTI_LINE_TABLES if multi_line is None else multi_line
     return read_csv(spark, path, schema, lenient=lenient, multi_line=multi_line).select(
         *[f.name for f in declared.fields]
     )

@@ -7,9 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.plans import cleaning, reports
+from marketlens.plans import cleaning, reports, text
 from marketlens.schemas import PRODUCT_MEASURES
 from marketlens.sources.tables import load_tables
+from tables import write_tables
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -85,3 +86,12 @@ def test_every_text_table_round_trips_through_csv_exports(spark, sf0001, scratch
         a, b = normalise_nans(original), normalise_nans(back)
         assert a.count() == b.count()
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+@pytest.mark.parametrize("scores", [(1, 5), (3,), (3, 5)])
+def test_predicted_classes_are_those_of_the_scores_at_hand(spark, scores):
+    # Made-up comments, with a word of their own for each score.
+    rows = [dict(review_id=f"r{i}", order_id=f"o{i}", review_score=float(scores[i % len(scores)]), review_comment_message=f"word{scores[i % len(scores)]} item") for i in range(60)]
+    got = text.review_class_prediction(spark, write_tables(order_reviews=rows)).collect()
+    names = {1: "Mala", 3: "Buena", 5: "Excelente!"}
+    assert len(got) == 60 and all(r.predicted_class == names[int(r.review_score)] for r in got)
