@@ -51,7 +51,7 @@ class Bands:
         self.high = (np.append(self.low[1:], 2 * self.low[-1]) - 1) * 100 // percent
         self.small = self.low < SMALL
         most = self.distance(self.high, self.high)
-        self.segments = np.where(self.small, most // 2 + 1, most + most // 8 + 3)
+        self.segments = np.where(self.small, most // 2 + 1, most + most // 16 + 3)
 
     def distance(self, a, b):
         """How many shingles two linked sets of these sizes differ in at most."""
@@ -104,7 +104,10 @@ def shingle_sets(docs: DataFrame, width: int, text: str = "text") -> DataFrame:
 
 
 def part_hashes(sets: DataFrame, percent: int) -> DataFrame:
-    """``key`` and ``id`` for the part of each larger set in every segment of its bands that it has shingles in."""
+    """``key``, ``id`` and ``band`` for the part of each larger set in every segment of its bands that it has shingles in.
+
+    A set can only have a partner in the band if others have ``least`` of its parts, too.
+    """
     bands = Bands(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,9 +128,10 @@ def part_hashes(sets: DataFrame, percent: int) -> DataFrame:
                 if len(first):
                     owner = place[first] >> 32
                     keys = np.add.reduceat(tokens[order], first) + salt(band[owner], place[first] & (2**32 - 1))
-                    yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "id": ids[owner]})
+                    least = np.bincount(owner, minlength=len(size)) - bands.reach(size, band)
+                    yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "id": ids[owner], "band": band[owner].astype(np.int32), "least": least[owner].astype(np.int32)})
 
-    return sets.select("id", "n_shingles", "shingles").mapInArrow(run, "key long, id long")
+    return sets.select("id", "n_shingles", "shingles").mapInArrow(run, "key long, id long, band int, least int")
 
 
 def allocate(tokens: np.ndarray, band: int, bands: Bands, shared: dict) -> Iterator[tuple[np.ndarray, bool, bool]]:
@@ -164,7 +168,7 @@ def allocate(tokens: np.ndarray, band: int, bands: Bands, shared: dict) -> Itera
 
 
 def lookups(sets: DataFrame, percent: int) -> DataFrame:
-    """``key``, ``id``, ``asks`` and ``whole`` for all parts that :func:`allocate` gives the sets with their ``shared`` parts."""
+    """``key``, ``id``, ``band``, ``asks`` and ``whole`` for all parts that :func:`allocate` gives the sets with their ``shared`` parts."""
     bands = Bands(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +179,7 @@ def lookups(sets: DataFrame, percent: int) -> DataFrame:
                     band = int(bands.of(np.array([len(tokens)]), back)[0])
                     for keys, asks, whole in allocate(tokens, band, bands, counts) if band >= 0 else []:
                         n = len(keys)
-                        yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "id": np.full(n, id), "asks": np.full(n, asks), "whole": np.full(n, whole)})
+                        yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "id": np.full(n, id), "band": np.full(n, band, np.int32), "asks": np.full(n, asks), "whole": np.full(n, whole)})
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
@@ -188,21 +192,26 @@ def lookups(sets: DataFrame, percent: int) -> DataFrame:
         if held:
             yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
-    return sets.select("id", "shingles", "shared").mapInArrow(joined, "key long, id long, asks boolean, whole boolean")
+    return sets.select("id", "shingles", "shared").mapInArrow(joined, "key long, id long, band int, asks boolean, whole boolean")
 
 
-def clusters(sets: DataFrame, percent: int) -> DataFrame:
-    """``id`` and ``cluster`` of all sets (``id``, ``n_shingles``, ``shingles``) that may be linked with another one."""
-    spark, bands = sets.sparkSession, Bands(percent)
-    counted = part_hashes(sets, percent).withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
-    shared = materialize(spark, counted, "shared-parts").groupBy("id").agg(F.collect_list(F.struct("key", "n")).alias("shared"))
-    small = int(bands.high[bands.small].max())
-    asked = lookups(sets.join(shared, "id", "left").where((F.col("n_shingles") <= small) | F.col("shared").isNotNull()), percent)
-    asked = materialize(spark, asked.distinct(), "lookups")
+def clusters(texts: DataFrame, sizes: DataFrame, width: int, percent: int) -> DataFrame:
+    """``id`` and ``cluster`` of all sets that may be linked with another one, from ``id`` and ``text``, and ``id`` and ``n_shingles``.
+
+    Clusters form within bands, so no chain of ever larger sets makes one; a set can be in a cluster of each of its bands.
+    """
+    spark, bands = texts.sparkSession, Bands(percent)
+    counted = part_hashes(shingle_sets(texts, width), percent).withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
+    shared = materialize(spark, counted, "shared-parts")
+    alive = materialize(spark, shared.groupBy("id", "band", "least").count().where("count >= least").select("id", "band"), "sets-with-shared-parts")
+    small = sizes.where(F.col("n_shingles").between(1, int(bands.high[bands.small].max())))
+    left = materialize(spark, small.select("id").unionAll(alive.select("id")).distinct(), "sets-to-look-up")
+    parts = shared.join(alive, ["id", "band"]).groupBy("id").agg(F.collect_list(F.struct("key", "n")).alias("shared"))
+    asked = materialize(spark, lookups(shingle_sets(texts.join(left, "id", "left_semi").join(parts, "id", "left"), width), percent), "lookups")
     met = asked.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("z"), F.max("asks").alias("asks"), F.max("whole").alias("whole"))
-    links = asked.join(met.where("a < z and asks and whole").select("key", "a"), "key").select("a", F.col("id").alias("b"))
-    found = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
-    return found.unionAll(found.select(F.col("cluster").alias("id"), "cluster").distinct())
+    links = asked.join(met.where("a < z and asks and whole").select("key", "a"), "key").select(*[F.struct("band", F.col(name).alias("id")).alias(end) for name, end in (("a", "a"), ("id", "b"))])
+    found = connected_components(links).select("node", F.col("component").alias("cluster"))
+    return found.unionAll(found.select("cluster", "cluster").distinct()).select("node.id", "cluster")
 
 
 def close_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -224,15 +233,16 @@ def close_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return groups.root
 
 
-def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
+def linked_sets(texts: DataFrame, sizes: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all sets with a Jaccard similarity of ``percent`` or more.
 
     Small clusters are dealt out to tasks together, larger ones are cut into
-    blocks, of which every two meet in a task of their own.
+    blocks, of which every two meet in a task of their own. Shingles are worked
+    out where they are needed, as storing all of them takes more than the texts.
     """
-    spark = sets.sparkSession
-    found = materialize(spark, clusters(sets, percent), "clusters")
-    members = materialize(spark, sets.join(found, "id"), "clustered-sets")
+    spark = texts.sparkSession
+    found = materialize(spark, clusters(texts, sizes, width, percent), "clusters")
+    members = materialize(spark, shingle_sets(texts.join(found, "id"), width), "clustered-sets")
     width = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
     tasks = int((members.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK) + 1
     alone = F.col("blocks") == 1
@@ -265,12 +275,13 @@ def near_duplicate_sets(docs: DataFrame, width: int = 5, percent: int = 80, id:
     an equal text, if there is one.
     """
     spark = docs.sparkSession
-    sets = materialize(spark, shingle_sets(docs.select(F.col(id).alias("id"), F.col(text).alias("text")), width), "shingle-sets")
+    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    sets = materialize(spark, shingle_sets(texts, width).select("id", "n_shingles", "digest"), "shingle-sets")
     filled = sets.where("n_shingles > 0")
     distinct = materialize(spark, filled.groupBy("digest").agg(F.min("id").alias("first")), "distinct-sets")
     copies = materialize(spark, filled.select("id", "digest").join(distinct, "digest").where("id != first").select("id"), "copies")
-    unlike = filled.where("id is not null").select("id", "n_shingles", "shingles").join(copies, "id", "left_anti")
-    groups = connected_components(linked_sets(unlike, percent))
+    unlike, sizes = (df.where("id is not null").join(copies, "id", "left_anti") for df in (texts, filled))
+    groups = connected_components(linked_sets(unlike, sizes, width, percent))
     named = distinct.join(groups, F.col("first") == F.col("node"), "left").select("digest", F.coalesce("component", "first").alias("component_id"))
     return sets.select("id", "n_shingles", "digest").join(named, "digest", "left").select(
         F.col("id").alias(id), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
