@@ -83,10 +83,12 @@ def shingles(text: bytes, width: int) -> np.ndarray:
     words = text.lower().split()
     if not words:
         return np.zeros(0, np.uint64)
-    joined, ends = b" ".join(words), np.cumsum([len(word) + 1 for word in words])
-    starts, n = np.concatenate([[0], ends[:-1]]), max(1, len(words) - width + 1)
-    spans = zip(starts[:n].tolist(), (ends[-n:] - 1).tolist())
-    return np.unique(np.fromiter((xxhash.xxh64_intdigest(joined[a:b]) for a, b in spans), np.uint64, n))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    n = max(1, len(words) - width + 1)
+    mixed = np.zeros(n, np.uint64)
+    for i in range(min(width, len(words))):
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + n]
+    return np.unique((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9))
 
 
 def shingle_sets(docs: DataFrame, width: int, text: str = "text") -> DataFrame:
