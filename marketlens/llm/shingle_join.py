@@ -88,7 +88,8 @@ def shingles(text: bytes, width: int) -> np.ndarray:
     mixed = np.zeros(n, np.uint64)
     for i in range(min(width, len(words))):
         mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + n]
-    return np.unique((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9))
+    found = np.sort((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9))
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def shingle_sets(docs: DataFrame, width: int, text: str = "text") -> DataFrame:
