@@ -135,10 +135,10 @@ def forward_fill(
 
     place, key = F.struct(*keys, *order_by), F.struct(F.lit(True).alias("__any"), *keys)
     lasts = rows.groupBy("__range").agg(
-        *[F.max_by(F.struct(F.col(c).alias("value"), key.alias("key")), F.when(F.col(c).isNotNull(), place)).alias(c) for c in columns]
+        *[F.max_by(F.struct(F.col(c).alias("value"), key.alias("key")), F.when(F.col(c).isNotNull(), place)).alias(f"__last_{c}") for c in columns]
     )
     before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    carries = lasts.select("__range", *[F.last(c, ignorenulls=True).over(before).alias(f"__carry_{c}") for c in columns])
+    carries = lasts.select("__range", *[F.last(f"__last_{c}", ignorenulls=True).over(before).alias(f"__carry_{c}") for c in columns])
     known = reduce(and_, [F.col(k).isNotNull() for k in keys], F.lit(True))
 
     def fill(c: str) -> Column:
