@@ -1,4 +1,4 @@
-"""What was sold together and where: item totals over every choice of dimensions, and products bought in one order."""
+"""What was sold together, where and by whom: item totals over every choice of dimensions, products bought in one order, and sellers by their first month."""
 
 from __future__ import annotations
 
@@ -43,3 +43,16 @@ def products_bought_together(items: DataFrame, most: int = 10) -> DataFrame:
     pairs = held.join(others, "order_id").where("product_id != other_product_id").groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("orders"))
     rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("orders"), "other_product_id"))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= most).select("product_id", "rank", "other_product_id", "orders")
+
+
+def seller_cohort_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per month of a seller's first sale and months since: sellers with a sale, and their revenue without freight.
+
+    Sales shrink to one row per seller and month before anything else.
+    """
+    month = F.trunc("order_purchase_timestamp", "month").alias("month")
+    sales = single_items(items).select("order_id", "seller_id", "price").join(orders.select("order_id", month), "order_id")
+    active = sales.groupBy("seller_id", "month").agg(F.sum("price").alias("revenue"))
+    dated = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("seller_id")))
+    after = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    return dated.groupBy("cohort_month", after.cast("int").alias("months_after")).agg(F.count(F.lit(1)).alias("sellers"), F.sum("revenue").alias("revenue"))

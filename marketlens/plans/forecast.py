@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import forecast as M
+from marketlens.operators.bounds import bounds_from_errors
 from marketlens.operators.trend import trend_changes
 from marketlens.plans.fact import report_fact
 from marketlens.session import materialize
@@ -139,8 +140,8 @@ def forecast_by_category(spark: SparkSession, root: str, horizon: int = HORIZON)
     )
 
 
-def forecast_backtest(spark: SparkSession, root: str, quarters: int = 4, days: int = 90) -> DataFrame:
-    """What the forecast would have said before each of the last quarters, beside the items that came.
+def past_quarters(spark: SparkSession, root: str, quarters: int, days: int = 90) -> DataFrame:
+    """What the forecast would have said before each of the last quarters, from how many days, with its band, beside the items that came.
 
     Cut-offs lie 90, 180, ... days before the last purchase. Each model sees
     only the days up to its cut-off; the fits run side by side.
@@ -148,8 +149,11 @@ def forecast_backtest(spark: SparkSession, root: str, quarters: int = 4, days: i
     series = _written_series(spark, root)
     last = load_tables(spark, root).orders.agg(F.to_date(F.max("order_purchase_timestamp")).alias("last"))
     back = F.explode(F.sequence(F.lit(days), F.lit(quarters * days), F.lit(days)))
-    cutoffs = last.select("last", back.alias("back")).select(F.date_sub("last", F.col("back")).alias("cutoff"))
-    known = series.crossJoin(F.broadcast(cutoffs)).where("ds <= cutoff").select("cutoff", "ds", "y")
+    cutoffs = last.select(F.col("last"), back.alias("back")).select(F.date_sub("last", F.col("back")).alias("cutoff"))
+    begun = cutoffs.crossJoin(F.broadcast(series.agg(F.min("ds").alias("first")))).where("first <= cutoff")
+    # Days without items up to the cut-off count as 0, whether or not items follow later.
+    passed = begun.select("cutoff", F.explode(F.sequence("first", "cutoff")).alias("ds"))
+    known = passed.join(series, "ds", "left").select("cutoff", "ds", F.coalesce("y", F.lit(0.0)).alias("y"))
     known = materialize(spark, known, "known_series")
     ahead = F.explode(F.sequence(F.date_add("cutoff", 1), F.date_add("cutoff", days)))
     calendar = known.select("cutoff").distinct().select("cutoff", ahead.alias("ds"))
@@ -157,7 +161,20 @@ def forecast_backtest(spark: SparkSession, root: str, quarters: int = 4, days: i
     designed = M.design(calendar, ranges, M.ADDITIVE_MODEL, ["cutoff"])
     predicted = M.predict(designed, model, M.ADDITIVE_MODEL, ["cutoff"])
     items = F.coalesce(F.col("y"), F.lit(0.0)).cast("long").alias("items")
-    return predicted.join(series, "ds", "left").select("cutoff", "ds", items, "yhat")
+    history = F.datediff("cutoff", "ds_start").alias("history")
+    return predicted.join(series, "ds", "left").select("cutoff", history, "ds", items, "yhat", "yhat_lower", "yhat_upper")
+
+
+def forecast_backtest(spark: SparkSession, root: str, quarters: int = 4) -> DataFrame:
+    """The forecast of each of the last quarters from earlier days only, beside the items that came."""
+    return past_quarters(spark, root, quarters).select("cutoff", "ds", "items", "yhat")
+
+
+def forecast_bounds_test(spark: SparkSession, root: str, quarters: int = 4, learn_from: int = 12) -> DataFrame:
+    """80% bounds for each of the last quarters, from the errors of up to ``learn_from`` quarters before them, beside the items that came."""
+    tried = materialize(spark, past_quarters(spark, root, quarters + learn_from), "past_quarters")
+    latest = tried.select("cutoff").distinct().orderBy(F.desc("cutoff")).limit(quarters)
+    return bounds_from_errors(tried, learn_from).join(F.broadcast(latest), "cutoff").select("cutoff", "ds", "items", "lower", "upper")
 
 
 def sales_trend_changes(spark: SparkSession, root: str) -> DataFrame:

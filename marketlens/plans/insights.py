@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import baskets
+from marketlens.operators import baskets, lateness
 from marketlens.operators import payments as P
 from marketlens.operators import reports as R
 from marketlens.session import new_run_dir, write_table
@@ -82,6 +82,16 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return baskets.products_bought_together(load_tables(spark, root).items)
 
 
+def seller_cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return baskets.seller_cohort_revenue(t.items, t.orders)
+
+
+def late_delivery_risk(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return lateness.late_delivery_risk(t.orders, t.items, t.customers, t.sellers)
+
+
 SALES_CUBE_SQL = (
     "WITH i AS (SELECT DISTINCT ON (order_id, order_item_id) * FROM order_items), "
     "f AS (SELECT i.order_id, i.price, i.freight_value, CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS month, "
@@ -100,6 +110,13 @@ PRODUCTS_BOUGHT_TOGETHER_SQL = (
     "SELECT product_id, CAST(row_number() OVER w AS INTEGER) AS rank, other_product_id, orders FROM p "
     "WINDOW w AS (PARTITION BY product_id ORDER BY orders DESC, other_product_id) QUALIFY row_number() OVER w <= 10"
 )
+SELLER_COHORT_REVENUE_SQL = (
+    "WITH s AS (SELECT i.seller_id, i.price, CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS month "
+    "FROM (SELECT DISTINCT ON (order_id, order_item_id) * FROM order_items) i JOIN shop_orders o ON i.order_id = o.order_id), "
+    "c AS (SELECT seller_id, min(month) AS cohort_month FROM s GROUP BY 1) "
+    "SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_after, "
+    "count(DISTINCT seller_id) AS sellers, sum(price) AS revenue FROM s JOIN c USING (seller_id) GROUP BY 1, 2"
+)
 SELLER_RATING_VS_LATENESS_SQL = (
     "WITH r AS (SELECT order_id, sum(review_score) AS s, count(*) AS n FROM order_reviews "
     "WHERE review_score IS NOT NULL AND NOT isnan(review_score) GROUP BY 1), "

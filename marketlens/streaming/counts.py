@@ -20,7 +20,7 @@ one snapshot so that reading the table does not grow with the stream's age.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,16 +68,15 @@ def _epoch_writer(target: str):
     return write
 
 
-def run_to_table(counts: DataFrame, target: str, checkpoint: str, timeout_seconds: int | None = None) -> T.StructType:
-    """Process everything available now, in micro-batches, then stop.
+def run_available(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, timeout_seconds: int | None = None) -> None:
+    """Hand everything available now to ``write``, in micro-batches, then stop.
 
     Re-running with the same ``checkpoint`` resumes after the last committed
-    micro-batch and only reads files that arrived since. Returns the schema
-    of the counts.
+    micro-batch and only reads files that arrived since.
     """
     query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(_epoch_writer(target))
+        stream.writeStream.outputMode("update")
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -85,7 +84,12 @@ def run_to_table(counts: DataFrame, target: str, checkpoint: str, timeout_second
     query.awaitTermination(timeout_seconds)
     if query.isActive:
         query.stop()
-        raise TimeoutError(f"stream into {target} did not finish in {timeout_seconds} s")
+        raise TimeoutError(f"stream with checkpoint {checkpoint} did not finish in {timeout_seconds} s")
+
+
+def run_to_table(counts: DataFrame, target: str, checkpoint: str, timeout_seconds: int | None = None) -> T.StructType:
+    """Write the changed counts of everything available now; returns the schema of the counts."""
+    run_available(counts, _epoch_writer(target), checkpoint, timeout_seconds)
     return counts.schema
 
 
