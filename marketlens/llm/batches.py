@@ -29,9 +29,11 @@ def extend(batch: pa.RecordBatch, new: dict[str, pa.Array]) -> pa.RecordBatch:
 
 
 def portions(batches: Iterator[pa.RecordBatch], name: str, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches: each ends with the row that fills ``size`` bytes of a string column."""
+    """The same rows in smaller batches: each ends with the row that fills ``size`` bytes of a string column, or elements of a list column."""
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch.column(name)), 0).to_numpy(zero_copy_only=False)
+        column = batch.column(name)
+        length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+        lengths = pc.fill_null(length(column), 0).to_numpy(zero_copy_only=False)
         full = np.cumsum(lengths, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(full)) + 1).tolist(), len(full)]
         yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)

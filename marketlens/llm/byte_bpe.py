@@ -30,6 +30,8 @@ from marketlens.llm.batches import extend, extended, portions, utf8
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Parts of texts whose ids a task remembers before it starts anew.
 REMEMBERED = 150_000
+#: Ids that are decoded at once; longer lists are decoded in pieces.
+DECODED = 200_000
 
 
 def read_ranks(data: bytes) -> list[bytes]:
@@ -147,7 +149,10 @@ class ByteBPE:
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids, none for a null list."""
         lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-        data, ends = self.spelled.pick(ids.flatten().to_numpy().astype(np.int64))
+        which = ids.flatten().to_numpy()
+        ends = np.cumsum(np.diff(self.spelled.starts)[which])
+        pieces = [self.spelled.pick(which[start : start + DECODED])[0] for start in range(0, len(which), DECODED)]
+        data = np.concatenate([np.empty(0, np.uint8), *pieces])
         return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(_list_offsets(ends, lengths)), pa.py_buffer(data)])
 
 
@@ -181,9 +186,7 @@ def decode(encoded: DataFrame, ranks: bytes, ids: str = "ids", decoded: str = "d
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                yield extend(part, {decoded: codec.decode(part.column(ids))})
+        for batch in portions(batches, ids, DECODED):
+            yield extend(batch, {decoded: codec.decode(batch.column(ids))})
 
     return encoded.mapInArrow(run, extended(encoded.schema, {decoded: BinaryType()}))

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -95,6 +96,16 @@ def test_every_token_of_the_vocabulary_encodes_to_what_it_stands_for(ranks):
     assert codec.decode(codec.encode(texts)).to_pylist() == [text.encode() for text in texts]
 
 
+def test_long_lists_are_decoded_in_pieces(ranks, monkeypatch):
+    codec = byte_bpe.ByteBPE(byte_bpe.read_ranks(ranks))
+    texts = ["", prose(1, 900), "é", prose(2, 50), "", prose(3, 2000)]
+    ids = codec.encode(texts)
+    monkeypatch.setattr(byte_bpe, "DECODED", 70)
+    assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
+    parts = byte_bpe.portions([pa.RecordBatch.from_pydict({"ids": ids})], "ids", byte_bpe.DECODED)
+    assert [text for part in parts for text in codec.decode(part.column("ids")).to_pylist()] == [text.encode() for text in texts]
+
+
 # ------------------------------------------------------------------ near duplicates
 
 
