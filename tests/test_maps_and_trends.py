@@ -85,6 +85,14 @@ def test_markers_keep_their_distance_and_cover_every_point(spark, sf0001):
     assert set(geo.point_clusters_by_distance(spark, sf0001).groupBy("zoom").sum("points").toPandas()["sum(points)"]) == {total}
 
 
+def test_markers_by_tiles_equal_those_by_rounds_over_all_points(spark):
+    rng = random.Random(3)
+    points = [(rng.gauss(-20, 9), rng.gauss(-50, 9), rng.randrange(1, 9)) for _ in range(700)]
+    weights = spark.createDataFrame(points, "lat double, lng double, w long")
+    by_rounds, mixed, by_tiles = (sorted(map(tuple, clusters_by_distance(weights, max_zoom=8, crowd=crowd).collect())) for crowd in (0, 150, 700))
+    assert by_rounds == mixed == by_tiles and len(by_rounds) > 700
+
+
 @pytest.mark.parametrize("ranges", [1, 7])
 def test_fill_within_keys_equals_pandas_even_for_a_key_in_many_ranges(spark, ranges):
     rng = random.Random(ranges)
