@@ -9,7 +9,9 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from marketlens.operators import geo as maps
 from marketlens.operators import outlines, trend
 from marketlens.operators.cleaning import forward_fill
 from marketlens.operators.markers import clusters_by_distance
@@ -93,6 +95,19 @@ def test_markers_by_tiles_equal_those_by_rounds_over_all_points(spark):
     assert by_rounds == mixed == by_tiles and len(by_rounds) > 700
 
 
+def test_a_busy_zip_is_listed_by_many_tasks(spark):
+    # 300 orders of one zip with 40 points, a zip without a point and an order without a buyer.
+    buyers = [("a", 300), ("b", 5), (None, 1)]
+    rows = spark.createDataFrame([(f"{z}{i}", z) for z, n in buyers for i in range(n)], f"order_id string, {maps.ZIP} string")
+    points = spark.createDataFrame([("a", float(i // 2)) for i in range(40)], f"{maps.ZIP} string, lat double")
+    per_zip = spark.createDataFrame([("a", 300), ("b", 5)], "zip_code_prefix string, orders long")
+    got = maps.with_points(rows, per_zip, points, task_rows=500)
+    expected = rows.join(points, maps.ZIP, "left").select(*got.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+    sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 8 and max(sizes) < 12_006 / 4
+
+
 @pytest.mark.parametrize("ranges", [1, 7])
 def test_fill_within_keys_equals_pandas_even_for_a_key_in_many_ranges(spark, ranges):
     rng = random.Random(ranges)
