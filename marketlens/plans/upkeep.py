@@ -9,8 +9,8 @@ ones, orders that come months late or after their items. For each batch
    its own. It notes which values come from the new orders, so that only the
    orders filled with one of these count as changed;
 2. the orders to renew are the new and changed ones and those with new items,
-   payments or reviews. Only arrivals that hold rows of these are read again,
-   and only these orders are joined;
+   payments or reviews. Only arrivals that hold rows of these are read again, once for
+   all waiting batches, and only these orders are joined;
 3. their fact rows are written under the number of the batch, beside the list
    of renewed orders, and the batch is committed with a marker.
 
@@ -23,10 +23,10 @@ from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.cleaning import STAGE_DATES, clean_products, clean_reviews, forward_fill
@@ -83,6 +83,7 @@ class Batches:
     names: list[str]
     folders: list[str]
     filled: list[dict[str, list[str]]]
+    rows: dict[str, DataFrame] = field(default_factory=dict)
 
     def so_far(self, name: str, version: int) -> DataFrame:
         return self.arrived[name].where(F.col(ARRIVAL).isin(*self.names[: version + 1]))
@@ -98,23 +99,37 @@ class Batches:
         touched = [orders.select("order_id"), *[self.arrived[name].where(F.col(ARRIVAL) == batch).select("order_id") for name in DETAILS]]
         reduce(DataFrame.unionAll, touched).distinct().withColumn(VERSION, F.lit(version)).write.parquet(f"{folder}/renewed")
 
-    def write_fact(self, version: int, sellers: DataFrame, products: DataFrame, translation: DataFrame) -> None:
-        """The fact rows of all orders that batch number ``version`` renews."""
-        spark, folder = products.sparkSession, self.folders[version]
-        ids = _read(spark, [folder], "renewed").select("order_id")
-        # Which arrivals hold rows of these orders: reads ids only.
-        held = reduce(DataFrame.unionAll, [self.so_far(name, version).select(F.lit(name).alias("name"), ARRIVAL, "order_id") for name in DETAILS])
-        places = held.join(ids, "order_id", "left_semi").select("name", ARRIVAL).distinct().collect()
+    def gather_rows(self, versions: range) -> None:
+        """The rows of all orders that each of the ``versions`` renews, written by version: one pass serves all of them."""
+        spark, last = self.arrived["orders"].sparkSession, versions[-1]
+        number = F.array_position(F.array(*[F.lit(name) for name in self.names]), F.col(ARRIVAL)).cast("int") - 1
+        held = {name: self.so_far(name, last).withColumn("at", number).drop(ARRIVAL) for name in DETAILS}
+        held["orders"] = _read(spark, self.folders[: last + 1], "orders").withColumnRenamed(VERSION, "at")
+        renewed = _read(spark, [self.folders[version] for version in versions], "renewed")
+        # Which arrivals and batches hold rows of these orders: reads ids only.
+        ids = reduce(DataFrame.unionAll, [df.select(F.lit(name).alias("name"), "at", "order_id") for name, df in held.items()])
+        places = ids.join(renewed.select("order_id"), "order_id", "left_semi").select("name", "at").distinct().collect()
+        folder = new_run_dir(spark, "renewed_rows")
+
+        def write(name: str) -> DataFrame:
+            holding = F.col("at").isin(*[r["at"] for r in places if r["name"] == name])
+            rows = held[name].where(holding).join(renewed, "order_id").where(F.col("at") <= F.col(VERSION))
+            if name == "orders":
+                latest = F.max("at").over(Window.partitionBy("order_id", VERSION))
+                rows = rows.withColumn("latest", latest).where(F.col("at") == F.col("latest")).drop("latest")
+            rows = rows.drop("at")
+            rows.write.partitionBy(VERSION).parquet(f"{folder}/{name}")
+            return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-        def rows(name: str) -> DataFrame:
-            holding = F.col(ARRIVAL).isin(*[r[ARRIVAL] for r in places if r["name"] == name])
-            return self.arrived[name].where(holding).drop(ARRIVAL).join(ids, "order_id", "left_semi")
+        with ThreadPoolExecutor(THREADS) as pool:
+            self.rows = dict(zip(held, pool.map(write, held)))
 
-        filled = _read(spark, self.folders[: version + 1], "orders").join(ids, "order_id", "left_semi")
-        latest = filled.join(filled.groupBy("order_id").agg(F.max(VERSION).alias(VERSION)), ["order_id", VERSION]).drop(VERSION)
-        items = enrich_items(rows("items"), sellers, products, translation)
-        fact = join_order_level(latest, items, clean_reviews(rows("reviews")), rows("payments"))
-        fact.withColumn(VERSION, F.lit(version)).write.parquet(f"{folder}/fact")
+    def write_fact(self, version: int, sellers: DataFrame, products: DataFrame, translation: DataFrame) -> None:
+        """The fact rows of all orders that batch number ``version`` renews."""
+        rows = {name: df.where(F.col(VERSION) == version).drop(VERSION) for name, df in self.rows.items()}
+        items = enrich_items(rows["items"], sellers, products, translation)
+        fact = join_order_level(rows["orders"], items, clean_reviews(rows["reviews"]), rows["payments"])
+        fact.withColumn(VERSION, F.lit(version)).write.parquet(f"{self.folders[version]}/fact")
 
 
 def current_fact(spark: SparkSession, target: str) -> DataFrame:
@@ -150,6 +165,7 @@ def keep_fact(
         versions = range(len(done), len(done) + len(waiting))
         with ThreadPoolExecutor(THREADS) as pool:
             list(pool.map(all_batches.write_renewed, versions))
+            all_batches.gather_rows(versions)
             facts = pool.map(lambda version: all_batches.write_fact(version, sellers, products, translation), versions)
             for batch, folder, _ in zip(waiting, folders, facts):
                 commit(spark, log, batch, json.dumps(found[batch]), folder)

@@ -55,6 +55,15 @@ def test_a_stopped_run_goes_on_and_renews_affected_orders_only(spark, sf0001, sc
     assert renewed == new, "months in order leave the dates of earlier orders alone"
 
 
+def test_waiting_batches_share_one_pass_over_the_arrived_details(spark, sf0001, scratch, monkeypatch):
+    t, arrived = load_tables(spark, sf0001), upkeep.arrivals_by_month(spark, sf0001)
+    months = sorted(r[0] for r in arrived["orders"].select(upkeep.ARRIVAL).distinct().collect())[:3]
+    read, so_far = [], upkeep.Batches.so_far
+    monkeypatch.setattr(upkeep.Batches, "so_far", lambda self, name, version: read.append(name) or so_far(self, name, version))
+    upkeep.keep_fact(spark, arrived, t.sellers, t.products, t.translation, scratch, months)
+    assert sorted(name for name in read if name != "orders") == sorted(upkeep.DETAILS)
+
+
 def test_months_to_fill_reach_to_the_next_whole_month():
     every = list(upkeep.STAGE_DATES)
     known = {"2017-01": every, "2017-02": every, "2017-03": every[:1], "2017-04": every, "2017-05": every}
